@@ -6,9 +6,15 @@ from tagmart.jobs.sql import available, statement
 from tests.compare import assert_same_rows, duck_frame, spark_frame
 from tests.conftest import source_dir
 
+# Jobs whose row order is part of the result.
 ORDERED = {"tag_acceptance", "tag_combination_acceptance", "yoy_answer_ratio",
            "yoy_acceptance_rate", "yoy_tag_comparison", "content_length_deciles",
-           "post_quality_breakdown", "engagement_quantiles"}
+           "post_quality_breakdown", "engagement_quantiles", "metrics_top_tags",
+           "metrics_top_combinations", "metrics_yearly_answer_ratio",
+           "metrics_yearly_acceptance", "metrics_yearly_comparison", "metrics_by_tag_count",
+           "metrics_question_catalog", "metrics_tag_catalog", "metrics_tag_weekly",
+           "metrics_questions_quarterly", "metrics_daily_questions", "metrics_edited_yearly",
+           "metrics_by_edit_month", "metrics_both_facts_monthly"}
 
 
 def registered_jobs():
