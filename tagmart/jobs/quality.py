@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagmart.jobs.inputs import Models
 from tagmart.operators import checks as C
 from tagmart.plans import marts, quality
 from tagmart.session import storage_root
+from tagmart.sources.store import SnapshotTable
 
 
 def _models(m: Models) -> dict[str, DataFrame]:
@@ -117,16 +117,15 @@ def question_row_violations(spark: SparkSession, source_dir: str,
                             output_root: str | None = None) -> DataFrame:
     """Quarantine staged question rows that fail a row-level check.
 
-    Writes the failing rows (with the names of the checks they fail) to
-    ``<root>/quarantine/stg_questions`` and the passing rows to
-    ``<root>/validated/stg_questions``, where root defaults to the session's
-    shared storage folder, and returns the quarantined rows as stored.
+    Stores the failing rows (with the names of the checks they fail) as the
+    quarantine table and the passing rows as the validated staged questions,
+    each as a new snapshot under ``<root>/quarantine`` and
+    ``<root>/validated`` (root defaults to the session's shared storage
+    folder), and returns the quarantined rows as stored.
     """
     stg = Models(spark, source_dir).stg_questions
     root = (output_root or storage_root(spark)).rstrip("/")
-    quarantine_path = f"{root}/quarantine/stg_questions"
-    passing_path = f"{root}/validated/stg_questions"
-    quality.question_row_violations(stg).write.mode("overwrite").parquet(quarantine_path)
-    quality.question_row_passes(stg).write.mode("overwrite").parquet(passing_path)
-    return spark.read.parquet(quarantine_path).select(
-        "question_id", "last_activity_date", F.col("failed_checks"))
+    SnapshotTable(spark, f"{root}/validated/stg_questions").write(
+        quality.question_row_passes(stg))
+    return SnapshotTable(spark, f"{root}/quarantine/stg_questions").replace(
+        quality.question_row_violations(stg))
