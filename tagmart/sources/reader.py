@@ -28,10 +28,25 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
                         for f in schema.fields])
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_source_stream(spark: SparkSession, source_dir: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one declared source as a stream of arriving Parquet files."""
+    """Read one declared source as a stream of arriving Parquet files.
+
+    A source stored as a folder of part files is watched as that folder; a
+    source stored as a single file is picked out of its parent folder by
+    name.
+    """
     reader = spark.readStream.schema(declared_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_path(source_dir, name))
+    path = source_path(source_dir, name)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
