@@ -16,6 +16,10 @@ class Models:
     scans) what it touches."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
+        # Days, weeks, months and years are cut in UTC; the jobs pin the
+        # session zone so results do not move with the machine's zone.
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.source_dir = source_dir
 

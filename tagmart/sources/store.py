@@ -87,6 +87,13 @@ class SnapshotTable:
                       [self.spark.read.parquet(f"{self.path}/{committed[n]}")
                        for n in sorted(committed)])
 
+    def new_snapshot_path(self) -> str:
+        """A fresh folder for the next snapshot, for writers other than
+        :meth:`write` (a table registered in the catalog, for instance)."""
+        folders = self._folders()
+        number = (folders[-1][0] + 1) if folders else 1
+        return f"{self.path}/snapshot-{number:012d}-{uuid.uuid4().hex}"
+
     def write(self, df: DataFrame, number: int | None = None) -> int:
         """Store ``df`` as snapshot ``number`` (default: the next one) and
         return the number; an already committed number is left as it is."""
