@@ -16,8 +16,8 @@ def source_dir(scale: str = "sf0.01") -> str:
 
 
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """The small copy of the tables with NULLs, repeated rows and keys."""
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ import pytest
 
 from tagmart.jobs.sql import available, statement
 from tests.compare import assert_same_rows, duck_frame, spark_frame
-from tests.conftest import source_dir
+from tests.conftest import odd_dir, source_dir
 
 # Jobs whose row order is part of the result.
 ORDERED = {"tag_acceptance", "tag_combination_acceptance", "yoy_answer_ratio",
@@ -22,11 +22,12 @@ def registered_jobs():
     return all_jobs()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_job_matches_sql(spark, name):
+def test_job_matches_sql(spark, name, scale):
     jobs = registered_jobs()
     assert name in jobs, f"no job named {name}"
-    src = source_dir("sf0.01")
+    src = odd_dir() if scale == "odd" else source_dir(scale)
     actual = spark_frame(jobs[name](spark, src))
     expected = duck_frame(statement(name), src)
     assert_same_rows(actual, expected, ordered=name in ORDERED)
