@@ -59,7 +59,7 @@ def merge_upsert(target: DataFrame, delta: DataFrame, key: str | Sequence[str])
     """
     keys = [key] if isinstance(key, str) else list(key)
     delta_keys = delta.select(*keys).distinct()
-    kept = target.join(delta_keys, keys, "left_anti")
+    kept = target.join(delta_keys, keys, "left_anti").select(*target.columns)
     return kept.unionByName(delta.select(*target.columns))
 
 

@@ -39,14 +39,14 @@ def read_source_stream(spark: SparkSession, source_dir: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one declared source as a stream of arriving Parquet files.
 
-    A source stored as a folder of part files is watched as that folder; a
-    source stored as a single file is picked out of its parent folder by
-    name.
+    A source stored as a folder is watched as that folder, nested folders
+    included (arrivals often land in dated sub-folders); a source stored as a
+    single file is picked out of its parent folder by name.
     """
     reader = spark.readStream.schema(declared_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = source_path(source_dir, name)
     if _is_directory(spark, path):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
