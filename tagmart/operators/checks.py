@@ -229,8 +229,17 @@ def run_checks(model_name: str, df: DataFrame, checks: Sequence[CheckSpec],
         elif c.kind == "unique_combination":
             bad = check_unique_combination(df, list(c.args))
         elif c.kind == "relationship":
+            # Count child rows per key first, so a key held by many rows is
+            # one row when it meets the parent keys; failures sum the counts.
             col, parent, field = c.args
-            bad = check_relationship(df.select(col), col, models[parent], field)
+            per_key = df.where(F.col(col).isNotNull()).groupBy(col) \
+                .agg(F.count(F.lit(1)).alias("__rows"))
+            bad = check_relationship(per_key, col, models[parent], field)
+            parts.append(bad.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long")
+                                 .alias("failures"))
+                         .select(F.lit(c.name).alias("check_name"),
+                                 F.lit(c.severity).alias("severity"), "failures"))
+            continue
         elif c.kind == "equal_rowcount":
             bad = check_equal_rowcount(df, models[c.args[0]]).select(
                 F.abs(F.col("count_a") - F.col("count_b")).alias("__n"))

@@ -1,14 +1,10 @@
-"""Join helpers: null-safe keys and broadcasts whose size is checked."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Rows a dimension may hold and still be shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -21,13 +17,3 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str],
         term = left[lk].eqNullSafe(right[rk])
         cond = term if cond is None else cond & term
     return cond
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark a small side for broadcast only after counting it.
-
-    Above ``max_rows`` the frame is returned unmarked and the join falls back
-    to a shuffle join (which adaptive execution may still turn into a
-    broadcast from runtime sizes).
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

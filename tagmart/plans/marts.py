@@ -19,7 +19,6 @@ from tagmart.functions.keys import NULL_SENTINEL, surrogate_key
 from tagmart.functions.tags import canonical_group, tag_pieces
 from tagmart.functions.time import today_utc
 from tagmart.operators.group_size import with_group_size
-from tagmart.operators.joins import bounded_broadcast
 
 CANONICAL_COLUMNS = ("raw_tags", "tags_group", "tag_combination", "tags_group_id",
                      "creation_date", "last_edit_date")
@@ -113,16 +112,17 @@ def tag_pairs(stg_questions: DataFrame) -> DataFrame:
         .select("*", F.explode(tag_pieces(F.col("tags"))).alias("tag_name"))
 
 
-def fact_tag_daily(stg_questions: DataFrame, stg_tags: DataFrame,
-                   tag_lookup_max_rows: int = 1_000_000) -> DataFrame:
+def fact_tag_daily(stg_questions: DataFrame, stg_tags: DataFrame) -> DataFrame:
     """Questions rolled up by single tag and UTC creation day.
 
     ``total_questions`` counts distinct questions; the other measures count or
     sum every (row, piece) pair. Spark plans the distinct count as two
     partial aggregations, first on (tag, day, question) and then on (tag, day),
     so a hot tag is combined map-side rather than gathered in one task. The
-    tag lookup is a small dimension (one row per known tag); it is broadcast
-    after its size is checked.
+    tag lookup is a small dimension (one row per known tag): Spark broadcasts
+    it when its size is under the broadcast threshold, from file statistics
+    or, under adaptive execution, from its actual size, and shuffles it
+    otherwise.
     """
     pairs = tag_pairs(stg_questions.select(
         "question_id", "creation_date", "accepted_answer_id", "answer_count",
@@ -141,7 +141,6 @@ def fact_tag_daily(stg_questions: DataFrame, stg_tags: DataFrame,
     # lookup can never multiply daily rows.
     lookup = stg_tags.where(F.col("tag_name").isNotNull()) \
         .groupBy(F.col("tag_name").alias("lookup_name")).agg(F.min("tag_id").alias("tag_id"))
-    lookup = bounded_broadcast(lookup, tag_lookup_max_rows)
     joined = daily.join(lookup, daily["tag_name"] == lookup["lookup_name"], "left")
     return joined.select(
         surrogate_key(F.col("tag_name"), F.date_format("date_day", "yyyy-MM-dd")).alias("tag_daily_id"),
@@ -174,8 +173,7 @@ def star(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return f.join(d, "question_id", "inner")
 
 
-def canonicalization_impact(stg_questions: DataFrame, canonical: DataFrame,
-                            shared_lookup_max_rows: int = 1_000_000) -> DataFrame:
+def canonicalization_impact(stg_questions: DataFrame, canonical: DataFrame) -> DataFrame:
     """One row summarising what canonicalisation collapses.
 
     ``questions_regrouped`` counts questions whose tag string shares its group
@@ -186,7 +184,6 @@ def canonicalization_impact(stg_questions: DataFrame, canonical: DataFrame,
     group_sizes = canonical.groupBy("tags_group").agg(F.count(F.lit(1)).alias("raw_strings"))
     shared = group_sizes.where(F.col("raw_strings") >= 2).select(
         F.col("tags_group").alias("shared_group"), F.lit(True).alias("is_shared"))
-    shared = bounded_broadcast(shared, shared_lookup_max_rows)
     q = stg_questions.select(
         "question_id", "tag_count", "tags",
         F.when(F.col("tags").isNotNull(), canonical_group(F.col("tags"))).alias("group"))
