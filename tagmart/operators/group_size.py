@@ -29,12 +29,16 @@ def with_group_size(df: DataFrame, keys: Sequence[str], name: str,
     ``max_hot_groups`` with ``hot_rows`` rows or more) are salted: their rows
     get one of ``salts`` salt values from a hash of the row, and only their
     size rows are repeated once per salt. Every other group joins on salt 0.
+    The hot list is ordered totally (ties broken by key), so a recomputed
+    task picks the same groups, and the salt is a hash of the row's values,
+    so a retried task salts every row as before.
     """
     keys = list(keys)
     tmp = [f"__gs_key_{i}" for i in range(len(keys))]
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     hot = (sizes.where(F.col(name) >= hot_rows)
-           .orderBy(F.col(name).desc()).limit(max_hot_groups)
+           .orderBy(F.col(name).desc(), *[F.col(k).asc_nulls_first() for k in keys])
+           .limit(max_hot_groups)
            .select(*[F.col(k).alias(t) for k, t in zip(keys, tmp)], F.lit(True).alias("__hot")))
     hot = F.broadcast(hot)
 
