@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,52 +13,77 @@ from tagmart.session import storage_root
 from tagmart.sources.publish import publish_model
 from tagmart.sources.reader import read_source
 
+# Models published side by side within one level of the dependency order.
+DEFAULT_THREADS = 4
+
 
 def build_all_models(spark: SparkSession, source_dir: str, target: str = "dev",
                      default_schema: str = "analytics", as_of: str | dt.date | None = None,
-                     root: str | None = None) -> DataFrame:
+                     root: str | None = None, threads: int = DEFAULT_THREADS) -> DataFrame:
     """Publish staging, intermediate and mart models, then the analyses.
 
-    Each model reads the published tables of the models before it, so the
-    order of the steps is the dependency order and every step starts from
-    stored rows. The question fact and dimension are stored bucketed on
-    ``question_id``, so the analyses pair them without a shuffle. Returns one
-    row per published relation with its schema and row count.
+    Models are published level by level: a model reads only the published
+    tables of earlier levels, so every step starts from stored rows, and the
+    models of one level are written by concurrent Spark jobs. The question
+    fact and dimension are stored bucketed on ``question_id``, so the
+    analyses pair them without a shuffle. Returns one row per published
+    relation with its schema and row count.
     """
     root = root or f"{storage_root(spark)}/warehouse"
-    published: list[tuple[str, str, str]] = []
-
-    def publish(df: DataFrame, name: str, layer: str | None, **kw) -> DataFrame:
-        qualified = publish_model(df, name, layer, root, target, default_schema, **kw)
-        schema = qualified.rsplit(".", 1)[0]
-        published.append((schema, name, qualified))
-        return spark.table(qualified)
-
-    stg_q = publish(staging.stage_questions(read_source(spark, source_dir, "posts_questions")),
-                    "stg_questions", "staging")
-    publish(staging.stage_answers(read_source(spark, source_dir, "posts_answers")),
-            "stg_answers", "staging")
-    stg_t = publish(staging.stage_tags(read_source(spark, source_dir, "tags")),
-                    "stg_tags", "staging")
-    publish(staging.stage_users(read_source(spark, source_dir, "users")), "stg_users", "staging")
-    publish(marts.canonical_tags(stg_q), "canonical_tags", "intermediate")
-    dim_q = publish(marts.dim_question(stg_q), "dim_question", "marts", bucket_by=["question_id"])
-    fact_q = publish(marts.fact_question(stg_q), "fact_question", "marts",
-                     bucket_by=["question_id"])
-    publish(marts.dim_tags(stg_t), "dim_tags", "marts")
-    ftd = publish(marts.fact_tag_daily(stg_q, stg_t), "fact_tag_daily", "marts")
-    publish(marts.time_spine(spark, as_of=as_of), "time_spine", "marts")
-
-    star = marts.star(fact_q, dim_q)
-    publish(analyses.tag_acceptance(ftd), "tag_acceptance", None)
-    publish(analyses.tag_combination_acceptance(star), "tag_combination_acceptance", None)
-    publish(analyses.yoy_answer_ratio(star, as_of=as_of), "yoy_answer_ratio", None)
-    publish(analyses.yoy_acceptance_rate(star, as_of=as_of), "yoy_acceptance_rate", None)
-    publish(analyses.yoy_tag_comparison(star, as_of=as_of), "yoy_tag_comparison", None)
-    publish(analyses.content_length_deciles(star), "content_length_deciles", None)
-    publish(analyses.post_quality_breakdown(star), "post_quality_breakdown", None)
-    publish(analyses.engagement_quantiles(star), "engagement_quantiles", None)
-
-    rows = [(schema, name, spark.table(qualified).count())
-            for schema, name, qualified in published]
+    published: dict[str, str] = {}
+
+    def level(steps: list[tuple[str, str | None, Callable[[], DataFrame], dict]]) -> None:
+        def run(step):
+            name, layer, build, kw = step
+            return name, publish_model(build(), name, layer, root, target, default_schema, **kw)
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            for name, qualified in pool.map(run, steps):
+                published[name] = qualified
+
+    def table(name: str) -> DataFrame:
+        return spark.table(published[name])
+
+    level([
+        ("stg_questions", "staging",
+         lambda: staging.stage_questions(read_source(spark, source_dir, "posts_questions")), {}),
+        ("stg_answers", "staging",
+         lambda: staging.stage_answers(read_source(spark, source_dir, "posts_answers")), {}),
+        ("stg_tags", "staging", lambda: staging.stage_tags(read_source(spark, source_dir, "tags")), {}),
+        ("stg_users", "staging",
+         lambda: staging.stage_users(read_source(spark, source_dir, "users")), {}),
+    ])
+    level([
+        ("canonical_tags", "intermediate", lambda: marts.canonical_tags(table("stg_questions")), {}),
+        ("dim_question", "marts", lambda: marts.dim_question(table("stg_questions")),
+         {"bucket_by": ["question_id"]}),
+        ("fact_question", "marts", lambda: marts.fact_question(table("stg_questions")),
+         {"bucket_by": ["question_id"]}),
+        ("dim_tags", "marts", lambda: marts.dim_tags(table("stg_tags")), {}),
+        ("fact_tag_daily", "marts",
+         lambda: marts.fact_tag_daily(table("stg_questions"), table("stg_tags")), {}),
+        ("time_spine", "marts", lambda: marts.time_spine(spark, as_of=as_of), {}),
+    ])
+
+    def star() -> DataFrame:
+        return marts.star(table("fact_question"), table("dim_question"))
+
+    level([
+        ("tag_acceptance", None, lambda: analyses.tag_acceptance(table("fact_tag_daily")), {}),
+        ("tag_combination_acceptance", None,
+         lambda: analyses.tag_combination_acceptance(star()), {}),
+        ("yoy_answer_ratio", None, lambda: analyses.yoy_answer_ratio(star(), as_of=as_of), {}),
+        ("yoy_acceptance_rate", None,
+         lambda: analyses.yoy_acceptance_rate(star(), as_of=as_of), {}),
+        ("yoy_tag_comparison", None, lambda: analyses.yoy_tag_comparison(star(), as_of=as_of), {}),
+        ("content_length_deciles", None, lambda: analyses.content_length_deciles(star()), {}),
+        ("post_quality_breakdown", None, lambda: analyses.post_quality_breakdown(star()), {}),
+        ("engagement_quantiles", None, lambda: analyses.engagement_quantiles(star()), {}),
+    ])
+
+    order = ["stg_questions", "stg_answers", "stg_tags", "stg_users", "canonical_tags",
+             "dim_question", "fact_question", "dim_tags", "fact_tag_daily", "time_spine",
+             "tag_acceptance", "tag_combination_acceptance", "yoy_answer_ratio",
+             "yoy_acceptance_rate", "yoy_tag_comparison", "content_length_deciles",
+             "post_quality_breakdown", "engagement_quantiles"]
+    rows = [(published[n].rsplit(".", 1)[0], n, spark.table(published[n]).count()) for n in order]
     return spark.createDataFrame(rows, "schema_name string, model_name string, row_count bigint")

@@ -10,6 +10,7 @@ shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -40,7 +41,7 @@ def feature_frame(stg_latest: DataFrame, holdout_percent: int = 20) -> DataFrame
 
 
 def acceptance_propensity(stg_latest: DataFrame, holdout_percent: int = 20,
-                          max_iter: int = 50, reg_param: float = 0.01) -> DataFrame:
+                          max_iter: int = 20, reg_param: float = 0.01) -> DataFrame:
     """Score every question with its estimated chance of an accepted answer.
 
     The model is fitted on the training split only; the held-out rows carry
@@ -54,7 +55,13 @@ def acceptance_propensity(stg_latest: DataFrame, holdout_percent: int = 20,
         LogisticRegression(featuresCol="features", labelCol="label",
                            maxIter=max_iter, regParam=reg_param),
     ])
-    model = pipeline.fit(frame.where(~F.col("held_out")))
+    # The optimiser passes over the training rows once per iteration; keeping
+    # the narrow feature rows stored saves re-reading and re-deriving them.
+    training = frame.where(~F.col("held_out")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(training)
+    finally:
+        training.unpersist()
     scored = model.transform(frame)
     return scored.select(
         "question_id", F.col("label").cast("boolean").alias("has_accepted_answer"),

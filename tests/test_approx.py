@@ -86,3 +86,32 @@ def test_propensity_model_beats_base_rate_on_held_out_rows(spark):
     model_loss = log_loss([(r.has_accepted_answer, r.acceptance_probability) for r in test])
     base_loss = log_loss([(r.has_accepted_answer, base) for r in test])
     assert model_loss <= base_loss + 0.01, (model_loss, base_loss)
+
+
+def test_propensity_model_learns_a_planted_signal(spark):
+    """Made-up questions whose acceptance follows their score (with noise):
+    the held-out ranking must recover it."""
+    import random
+
+    from tagmart.plans.propensity import acceptance_propensity
+    from tagmart.plans.staging import stage_questions
+    from tagmart.sources.schemas import declared_schema
+    from tests.fixtures import ts
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(3000):
+        score = rnd.randint(-10, 10)
+        accepted = (score + rnd.gauss(0, 3)) > 0
+        created = ts("2020-01-01 00:00:00")
+        rows.append((i, "t" * rnd.randint(5, 80), "b" * rnd.randint(10, 900),
+                     1000 + i if accepted else None, created, score, rnd.randint(0, 5000),
+                     rnd.randint(0, 4), rnd.randint(0, 5), None, created, None, 1, "a|b"))
+    raw = spark.createDataFrame(rows, declared_schema("posts_questions"))
+    scored = acceptance_propensity(stage_questions(raw)).where("held_out").collect()
+    pos = sorted(r.acceptance_probability for r in scored if r.has_accepted_answer)
+    neg = sorted(r.acceptance_probability for r in scored if not r.has_accepted_answer)
+    import bisect
+    wins = sum(bisect.bisect_left(neg, p) for p in pos)
+    auc = wins / (len(pos) * len(neg))
+    assert auc > 0.8, auc
