@@ -65,3 +65,60 @@ class Models:
     @cached_property
     def star(self) -> DataFrame:
         return marts.star(self.fact_question, self.dim_question)
+
+
+class PublishedModels:
+    """The same models read from the tables :func:`build_all_models`
+    published, so queries reuse stored results (the daily fact, and the
+    question fact and dimension bucketed on ``question_id``) instead of
+    rebuilding them from the raw sources."""
+
+    def __init__(self, spark: SparkSession, target: str = "dev",
+                 default_schema: str = "analytics"):
+        from tagmart.sources.publish import schema_name
+        self.spark = spark
+        self._schema = {layer: schema_name(layer, target, default_schema)
+                        for layer in ("staging", "intermediate", "marts")}
+
+    def _table(self, layer: str, name: str) -> DataFrame:
+        return self.spark.table(f"{self._schema[layer]}.{name}")
+
+    @property
+    def stg_questions(self) -> DataFrame:
+        return self._table("staging", "stg_questions")
+
+    @property
+    def stg_answers(self) -> DataFrame:
+        return self._table("staging", "stg_answers")
+
+    @property
+    def stg_tags(self) -> DataFrame:
+        return self._table("staging", "stg_tags")
+
+    @property
+    def stg_users(self) -> DataFrame:
+        return self._table("staging", "stg_users")
+
+    @property
+    def canonical_tags(self) -> DataFrame:
+        return self._table("intermediate", "canonical_tags")
+
+    @property
+    def dim_question(self) -> DataFrame:
+        return self._table("marts", "dim_question")
+
+    @property
+    def fact_question(self) -> DataFrame:
+        return self._table("marts", "fact_question")
+
+    @property
+    def dim_tags(self) -> DataFrame:
+        return self._table("marts", "dim_tags")
+
+    @property
+    def fact_tag_daily(self) -> DataFrame:
+        return self._table("marts", "fact_tag_daily")
+
+    @property
+    def star(self) -> DataFrame:
+        return marts.star(self.fact_question, self.dim_question)

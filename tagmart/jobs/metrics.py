@@ -18,6 +18,15 @@ def layer(spark: SparkSession, source_dir: str) -> SemanticLayer:
     return semantic_layer(m.fact_question, m.dim_question, m.fact_tag_daily, m.dim_tags)
 
 
+def published_layer(spark: SparkSession, target: str = "dev",
+                    default_schema: str = "analytics") -> SemanticLayer:
+    """The semantic layer over the tables published by ``build_all_models``:
+    requests read the stored daily fact and the bucketed question tables."""
+    from tagmart.jobs.inputs import PublishedModels
+    m = PublishedModels(spark, target, default_schema)
+    return semantic_layer(m.fact_question, m.dim_question, m.fact_tag_daily, m.dim_tags)
+
+
 def _tag_list(tags: Sequence[str]) -> str:
     return ", ".join("'" + t.replace("'", "''") + "'" for t in tags)
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,13 +78,12 @@ class SnapshotTable:
         return self.spark.read.parquet(f"{self.path}/{committed[number]}")
 
     def read_all(self) -> DataFrame:
-        """All committed snapshots as one table, for append-only logs."""
+        """All committed snapshots as one table (one scan over their
+        folders), for append-only logs."""
         committed = self._committed()
         if not committed:
             raise FileNotFoundError(f"no committed snapshot under {self.path}")
-        return reduce(DataFrame.unionByName,
-                      [self.spark.read.parquet(f"{self.path}/{committed[n]}")
-                       for n in sorted(committed)])
+        return self.spark.read.parquet(*[f"{self.path}/{committed[n]}" for n in sorted(committed)])
 
     def new_snapshot_path(self) -> str:
         """A fresh folder for the next snapshot, for writers other than

@@ -2,6 +2,8 @@
 
 import inspect
 
+from pyspark.sql import DataFrame
+
 from tagmart import jobs as jobs_pkg
 
 
@@ -15,7 +17,9 @@ def all_jobs():
         module = importlib.import_module(f"tagmart.jobs.{mod.name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "source_dir"]:
+                sig = inspect.signature(fn)
+                params = list(sig.parameters)
+                returns = sig.return_annotation
+                if params[:2] == ["spark", "source_dir"] and returns in ("DataFrame", DataFrame):
                     out[name] = fn
     return out

@@ -45,3 +45,20 @@ def test_prod_target_uses_layer_schemas(spark):
         spark, src, target="prod", root=tempfile.mkdtemp(prefix="warehouse-")).collect()}
     assert out["stg_users"] == "staging" and out["dim_tags"] == "marts"
     assert out["yoy_answer_ratio"] == "analytics"
+
+
+def test_metrics_over_published_tables_match_raw(spark):
+    from tests.compare import assert_same_rows
+    src = source_dir("sf0.001")
+    build.build_all_models(spark, src, target="dev", default_schema="pub",
+                           root=tempfile.mkdtemp(prefix="warehouse-"))
+    from tagmart.jobs import metrics
+    request = dict(metrics=["total_questions", "acceptance_rate", "tag_total_questions"],
+                   group_by=["metric_time__year"], order_by=["metric_time__year"])
+    published = metrics.published_layer(spark, "dev", "pub").query(**request).toPandas()
+    raw = metrics.layer(spark, src).query(**request).toPandas()
+    assert_same_rows(published, raw, ordered=True)
+    by_group = dict(metrics=["total_questions", "acceptance_rate"],
+                    group_by=["question__tags_group"], where="question__tag_count = 1")
+    assert_same_rows(metrics.published_layer(spark, "dev", "pub").query(**by_group).toPandas(),
+                     metrics.layer(spark, src).query(**by_group).toPandas())
