@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagmart.plans import analyses, marts, staging
 from tagmart.session import storage_root
-from tagmart.sources.publish import publish_model
+from tagmart.sources.publish import ensure_schema, publish_model, schema_name
 from tagmart.sources.reader import read_source
 
 # Models published side by side within one level of the dependency order.
@@ -33,6 +33,9 @@ def build_all_models(spark: SparkSession, source_dir: str, target: str = "dev",
     published: dict[str, str] = {}
 
     def level(steps: list[tuple[str, str | None, Callable[[], DataFrame], dict]]) -> None:
+        for layer in {layer for _, layer, _, _ in steps}:
+            ensure_schema(spark, schema_name(layer, target, default_schema), root)
+
         def run(step):
             name, layer, build, kw = step
             return name, publish_model(build(), name, layer, root, target, default_schema, **kw)

@@ -23,6 +23,13 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def ensure_schema(spark: SparkSession, schema: str, root: str) -> None:
+    """Create a schema (catalog database) whose default location lies under
+    ``root``, unless it exists."""
+    location = f"{root.rstrip('/')}/{schema}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)} LOCATION '{location}'")
+
+
 def publish_model(df: DataFrame, name: str, layer: str | None, root: str,
                   target: str = "dev", default_schema: str = "analytics",
                   mode: str = "table", bucket_by: Sequence[str] = (),
@@ -45,7 +52,7 @@ def publish_model(df: DataFrame, name: str, layer: str | None, root: str,
     if mode != "table":
         raise ValueError(f"unknown publish mode {mode!r}")
     qualified = f"{_quote(schema)}.{_quote(name)}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)}")
+    ensure_schema(spark, schema, root)
     path = SnapshotTable(spark, f"{root.rstrip('/')}/{schema}/{name}").new_snapshot_path()
     writer = df.write.format("parquet").option("path", path)
     if bucket_by:
