@@ -57,3 +57,10 @@ def acceptance_propensity_model(spark: SparkSession, source_dir: str) -> DataFra
     """Every current question scored with its chance of an accepted answer."""
     latest = insights.latest_question_versions(Models(spark, source_dir).source("posts_questions"))
     return acceptance_propensity(staging.stage_questions(latest))
+
+
+def answer_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from question creation to first answer, per tag and year."""
+    m = Models(spark, source_dir)
+    latest = insights.latest_question_versions(m.source("posts_questions"))
+    return insights.answer_latency(latest, m.source("posts_answers"))

@@ -99,3 +99,40 @@ def approx_top_tags(stg_questions: DataFrame, k: int = 100,
     top = sketches.approx_heavy_hitters(pairs.select("tag_name"), "tag_name", k, max_items_tracked)
     return top.select("tag_name", F.col("approx_count").alias("approx_pairs")) \
         .orderBy(F.col("approx_pairs").desc(), F.col("tag_name").asc())
+
+
+def answer_latency(latest_questions: DataFrame, posts_answers: DataFrame,
+                   accuracy: int = 10_000) -> DataFrame:
+    """Hours from question creation to its first answer, per tag and year.
+
+    Questions are the current versions; answers are de-duplicated by id and
+    only those created at or after their question count (an earlier answer
+    time is a data error). A question counts for each distinct non-empty tag
+    it carries. Per (tag, UTC creation year): questions, answered questions,
+    their share, the mean hours to the first answer and an approximate median
+    (rank error about 1/accuracy). Answers are first reduced to one row per
+    question (map-side min), so the join meets one row per question.
+    """
+    answers = posts_answers.where(F.col("parent_id").isNotNull()
+                                  & F.col("creation_date").isNotNull()) \
+        .select("id", "parent_id", "creation_date").dropDuplicates(["id"])
+    questions = latest_questions.select(F.col("id").alias("question_id"), "creation_date",
+                                        F.lower("tags").alias("tags"))
+    timed = answers.join(questions.select("question_id",
+                                          F.col("creation_date").alias("asked_at")),
+                         answers["parent_id"] == F.col("question_id"), "inner") \
+        .where(F.col("creation_date") >= F.col("asked_at")) \
+        .groupBy("question_id").agg(F.min("creation_date").alias("first_answer_at"))
+    hours = (F.unix_micros("first_answer_at") - F.unix_micros("creation_date")) / 3.6e9
+    per_question = questions.join(timed, "question_id", "left").select(
+        "question_id", F.year("creation_date").cast("long").alias("question_year"),
+        F.explode(tag_set(F.col("tags"))).alias("tag_name"),
+        F.when(F.col("first_answer_at").isNotNull(), hours).alias("hours"))
+    return per_question.groupBy("tag_name", "question_year").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count("hours").alias("answered_questions"),
+        (F.count("hours") / F.count(F.lit(1))).alias("answered_share"),
+        F.avg("hours").alias("avg_hours_to_first_answer"),
+        F.percentile_approx("hours", 0.5, accuracy).cast("double")
+        .alias("approx_median_hours_to_first_answer"),
+    ).orderBy("tag_name", "question_year")

@@ -115,3 +115,39 @@ def test_propensity_model_learns_a_planted_signal(spark):
     wins = sum(bisect.bisect_left(neg, p) for p in pos)
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.8, auc
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_answer_latency_against_brute_force(spark, scale):
+    src = _src(scale)
+    q = insights.latest_question_versions(spark, src).toPandas()
+    a = Models(spark, src).source("posts_answers").toPandas()
+    a = a[a.parent_id.notna() & a.creation_date.notna()].drop_duplicates("id")
+    asked = dict(zip(q.id, q.creation_date))
+    first = {}
+    for pid, t in zip(a.parent_id, a.creation_date):
+        pid = int(pid)
+        if pid in asked and t >= asked[pid]:
+            first[pid] = min(first.get(pid, t), t)
+    expected = {}
+    for qid, created, tags in zip(q.id, q.creation_date, q.tags):
+        if tags is None:
+            continue
+        for tag in {t for t in tags.lower().split("|") if t}:
+            key = (tag, created.year)
+            rec = expected.setdefault(key, [0, []])
+            rec[0] += 1
+            if qid in first:
+                rec[1].append((first[qid] - created).total_seconds() / 3600)
+    got = {(r.tag_name, r.question_year): r for r in insights.answer_latency(spark, src).collect()}
+    assert set(got) == set(expected)
+    for key, (n, hours) in expected.items():
+        r = got[key]
+        assert r.questions == n and r.answered_questions == len(hours)
+        if hours:
+            assert r.avg_hours_to_first_answer == pytest.approx(sum(hours) / len(hours), rel=1e-9)
+            values = sorted(hours)
+            below = sum(1 for h in values if h < r.approx_median_hours_to_first_answer - 1e-6)
+            assert below <= 0.5 * len(values) + 1
+        else:
+            assert r.avg_hours_to_first_answer is None
