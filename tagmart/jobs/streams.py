@@ -17,6 +17,7 @@ from tagmart.session import storage_root
 from tagmart.sources.reader import read_source_stream
 from tagmart.sources.store import SnapshotTable
 from tagmart.streaming import questions
+from tagmart.streaming.sinks import KeyedChangelog
 
 
 def _state(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -27,7 +28,7 @@ def _state(spark: SparkSession, job: str, source_dir: str) -> str:
 def stream_question_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed question fact kept current by a stream of question rows."""
     state = _state(spark, "stream_question_upsert", source_dir)
-    table = SnapshotTable(spark, f"{state}/fact_question")
+    table = KeyedChangelog(spark, f"{state}/fact_question", ["question_id"])
     q = questions.start_question_upsert(read_source_stream(spark, source_dir, "posts_questions"),
                                         table, f"{state}/checkpoint")
     q.awaitTermination()
@@ -37,7 +38,7 @@ def stream_question_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_fact_tag_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily tag fact maintained by a stream of question rows."""
     state = _state(spark, "stream_fact_tag_daily", source_dir)
-    table = SnapshotTable(spark, f"{state}/fact_tag_daily")
+    table = KeyedChangelog(spark, f"{state}/fact_tag_daily", ["tag_name", "date_day"])
     q = questions.start_fact_tag_daily(read_source_stream(spark, source_dir, "posts_questions"),
                                        Models(spark, source_dir).stg_tags, table,
                                        f"{state}/checkpoint")

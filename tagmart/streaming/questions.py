@@ -4,7 +4,8 @@ Rows arrive in delivery order, late and repeated rows included. No watermark
 is set: every job keeps exact results however late a row comes, so its state
 is kept for the life of the stream (one entry per question, or per tag and
 day). Progress and state are checkpointed, and each sink stores one snapshot
-per micro-batch id, so a restart neither loses nor repeats a batch.
+per micro-batch id, so a restart neither loses nor repeats a batch. Keyed
+results are kept as changelogs: a batch writes only the keys it changed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagmart.functions.keys import surrogate_key
 from tagmart.plans import marts, quality, staging
 from tagmart.sources.store import SnapshotTable
-from tagmart.streaming.sinks import keyed_upsert_sink, routing_sink
+from tagmart.streaming.sinks import KeyedChangelog, keyed_upsert_sink, routing_sink
 
 FACT_COLUMNS = list(marts.FACT_QUESTION_COLUMNS)
 
@@ -33,14 +34,14 @@ def latest_versions_stream(posts_questions: DataFrame) -> DataFrame:
         .select("id", "__v.*")
 
 
-def start_question_upsert(posts_questions: DataFrame, table: SnapshotTable,
+def start_question_upsert(posts_questions: DataFrame, table: KeyedChangelog,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep a keyed question fact current as rows arrive."""
     updates = latest_versions_stream(posts_questions).select(
         F.col("id").alias("question_id"), *FACT_COLUMNS[1:])
     writer = updates.writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint) \
-        .foreachBatch(keyed_upsert_sink(table, ["question_id"]))
+        .foreachBatch(keyed_upsert_sink(table))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -68,7 +69,7 @@ def daily_tag_stream(posts_questions: DataFrame) -> DataFrame:
     )
 
 
-def start_fact_tag_daily(posts_questions: DataFrame, stg_tags: DataFrame, table: SnapshotTable,
+def start_fact_tag_daily(posts_questions: DataFrame, stg_tags: DataFrame, table: KeyedChangelog,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the stored daily tag fact; a late row updates its own day."""
     lookup = stg_tags.where(F.col("tag_name").isNotNull()) \
@@ -83,7 +84,7 @@ def start_fact_tag_daily(posts_questions: DataFrame, stg_tags: DataFrame, table:
 
     writer = daily_tag_stream(posts_questions).writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint) \
-        .foreachBatch(keyed_upsert_sink(table, ["tag_name", "date_day"], shape))
+        .foreachBatch(keyed_upsert_sink(table, shape))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from tagmart.sources.store import SnapshotTable
-from tagmart.streaming.sinks import append_sink, keyed_upsert_sink
+from tagmart.streaming.sinks import KeyedChangelog, append_sink, keyed_upsert_sink
 
 
 def test_snapshots_and_uncommitted_folders(spark):
@@ -22,12 +22,16 @@ def test_snapshots_and_uncommitted_folders(spark):
 
 
 def test_upsert_sink_replays_are_idempotent(spark):
-    t = SnapshotTable(spark, tempfile.mkdtemp(prefix="sink-"))
-    sink = keyed_upsert_sink(t, ["k"])
+    t = KeyedChangelog(spark, tempfile.mkdtemp(prefix="sink-"), ["k"], compact_every=2)
+    sink = keyed_upsert_sink(t)
     sink(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0)
     sink(spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), 1)
     sink(spark.createDataFrame([(2, "zzz")], "k long, v string"), 1)   # replayed batch
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "c"), (3, "d")]
+    assert t.base.numbers() == [2]          # compacted after the second batch
+    sink(spark.createDataFrame([(1, "e")], "k long, v string"), 2)
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "e"), (2, "c"), (3, "d")]
+    assert sorted(tuple(r) for r in t.read(upto=1).collect()) == [(1, "a"), (2, "b")]
 
 
 def test_append_sink(spark):

@@ -11,6 +11,7 @@ from tagmart.plans import staging
 from tagmart.sources.reader import read_source, read_source_stream
 from tagmart.sources.store import SnapshotTable
 from tagmart.streaming import questions
+from tagmart.streaming.sinks import KeyedChangelog
 from tests.compare import assert_same_rows
 from tests.conftest import source_dir
 
@@ -35,7 +36,7 @@ def test_upsert_stream_survives_restart(spark):
     src = source_dir("sf0.01")
     folder = _split_source(spark, src)
     state = tempfile.mkdtemp(prefix="stream-state-")
-    table = SnapshotTable(spark, os.path.join(state, "table"))
+    table = KeyedChangelog(spark, os.path.join(state, "table"), ["question_id"], compact_every=2)
     checkpoint = os.path.join(state, "checkpoint")
     _run_upsert(spark, folder, table, checkpoint)
     first = table.read().toPandas()
@@ -52,12 +53,13 @@ def test_daily_fact_stream_matches_batch_over_several_batches(spark):
     src = source_dir("sf0.01")
     folder = _split_source(spark, src)
     state = tempfile.mkdtemp(prefix="stream-state-")
-    table = SnapshotTable(spark, os.path.join(state, "table"))
+    table = KeyedChangelog(spark, os.path.join(state, "table"), ["tag_name", "date_day"],
+                           compact_every=2)
     stream = read_source_stream(spark, folder, "posts_questions", max_files_per_trigger=1)
     tags = staging.stage_tags(read_source(spark, src, "tags"))
     questions.start_fact_tag_daily(stream, tags, table,
                                    os.path.join(state, "checkpoint")).awaitTermination()
-    assert len(table.numbers()) >= 3
+    assert len(table.batches()) >= 3
     assert_same_rows(table.read().toPandas(), models.fact_tag_daily(spark, src).toPandas())
 
 
