@@ -20,8 +20,13 @@ from tagmart.streaming import questions
 from tagmart.streaming.sinks import KeyedChangelog
 
 
+# Bumped whenever the stored layout of a job's state changes, so a new layout
+# never resumes from a checkpoint written for an older one.
+STATE_LAYOUT = "changelog-1"
+
+
 def _state(spark: SparkSession, job: str, source_dir: str) -> str:
-    key = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    key = hashlib.md5(f"{source_dir.rstrip('/')}|{STATE_LAYOUT}".encode()).hexdigest()[:16]
     return f"{storage_root(spark)}/streams/{job}/{key}"
 
 
