@@ -26,8 +26,13 @@ from tagmart.sources.store import SnapshotTable
 DEFAULT_CUTOFF = "2020-01-01 00:00:00"
 
 
+# Bumped whenever the stored layout of a job's state changes, so a new layout
+# never resumes from state written for an older one.
+STATE_LAYOUT = "snapshots-1"
+
+
 def _state_dir(spark: SparkSession, job: str, source_dir: str, cutoff: str) -> str:
-    key = hashlib.md5(f"{source_dir.rstrip('/')}|{cutoff}".encode()).hexdigest()[:16]
+    key = hashlib.md5(f"{source_dir.rstrip('/')}|{cutoff}|{STATE_LAYOUT}".encode()).hexdigest()[:16]
     return f"{storage_root(spark)}/{job}/{key}"
 
 
