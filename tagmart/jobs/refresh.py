@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagmart.functions.time import epoch_micros, utc_instant
@@ -159,11 +160,18 @@ def replay_monthly_refresh(spark: SparkSession, source_dir: str,
         done += 1
     if done == 0 and not step_store(0).exists():
         step_store(0).write(marts.fact_question(_before(stg, start)))
+    # The latest creation time of each stored step is observed while the
+    # step is written, so the next step needs no separate pass to find it;
+    # on resuming it is read from the stored step instead.
+    latest: int | None | str = "read"
     for i in range(done, len(steps)):
         target = step_store(i).read()
         source = _before(stg, _add_months(steps[i], 1))
-        result, _ = refresh.refresh_fact_question(target, source)
-        step_store(i + 1).write(result)
+        result, _ = refresh.refresh_fact_question(target, source, latest_creation=latest)
+        seen = Observation(f"replay_step_{i + 1}_{uuid.uuid4().hex}")
+        step_store(i + 1).write(result.observe(
+            seen, F.unix_micros(F.max("creation_date")).alias("latest")))
+        latest = seen.get.get("latest")
     return step_store(len(steps)).read()
 
 

@@ -43,10 +43,18 @@ def lookback_condition(bounds: dict[str, int | None], lookback_days: int) -> obj
 
 
 def lookback_delta(source: DataFrame, target: DataFrame, time_cols: Sequence[str],
-                   lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+                   lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+                   bounds: dict[str, int | None] | None = None) -> DataFrame:
     """Source rows created or changed within ``lookback_days`` of the
-    target's latest times (exact instants; a NULL value fails its test)."""
-    cond = lookback_condition(latest_times(target, time_cols), lookback_days)
+    target's latest times (exact instants; a NULL value fails its test).
+
+    ``bounds`` may pass the target's latest times (epoch microseconds) when
+    they are already known, for instance observed while the target was
+    written; otherwise they are read from the target first.
+    """
+    if bounds is None:
+        bounds = latest_times(target, time_cols)
+    cond = lookback_condition(bounds, lookback_days)
     return source if cond is None else source.where(F.coalesce(cond, F.lit(False)))
 
 
@@ -64,13 +72,17 @@ def merge_upsert(target: DataFrame, delta: DataFrame, key: str | Sequence[str])
 
 
 def refresh_fact_question(target: DataFrame, stg_questions: DataFrame,
-                          lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> tuple[DataFrame, DataFrame]:
+                          lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+                          latest_creation: int | None | str = "read") -> tuple[DataFrame, DataFrame]:
     """Reprocess questions created within the lookback of the target's
     latest creation time and merge them in by question id.
 
-    Returns (result, delta fact rows).
+    ``latest_creation`` may pass that time (epoch microseconds, None for an
+    empty target) when it is already known; by default it is read from the
+    target. Returns (result, delta fact rows).
     """
-    delta_rows = lookback_delta(stg_questions, target, ["creation_date"], lookback_days)
+    bounds = None if latest_creation == "read" else {"creation_date": latest_creation}
+    delta_rows = lookback_delta(stg_questions, target, ["creation_date"], lookback_days, bounds)
     delta = marts.fact_question(delta_rows)
     return merge_upsert(target, delta, "question_id"), delta
 
