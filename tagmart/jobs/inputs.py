@@ -77,6 +77,7 @@ class PublishedModels:
                  default_schema: str = "analytics"):
         from tagmart.sources.publish import schema_name
         self.spark = spark
+        self.source_dir = None
         self._schema = {layer: schema_name(layer, target, default_schema)
                         for layer in ("staging", "intermediate", "marts")}
 

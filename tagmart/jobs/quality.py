@@ -11,7 +11,7 @@ from tagmart.session import storage_root
 from tagmart.sources.store import SnapshotTable
 
 
-def _models(m: Models) -> dict[str, DataFrame]:
+def _models(m) -> dict[str, DataFrame]:
     return {
         "stg_questions": m.stg_questions, "stg_answers": m.stg_answers,
         "stg_tags": m.stg_tags, "stg_users": m.stg_users,
@@ -88,6 +88,19 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.full_report(_models(Models(spark, source_dir)))
 
 
+def published_quality_report(spark: SparkSession, target: str = "dev",
+                             default_schema: str = "analytics") -> DataFrame:
+    """Every declared and hand-written check over the tables published by
+    ``build_all_models``: each model is read from storage once per check
+    instead of being rebuilt from the raw sources."""
+    from tagmart.jobs.inputs import PublishedModels
+    from tagmart.sources.publish import schema_name
+    m = PublishedModels(spark, target, default_schema)
+    models = _models(m)
+    models["time_spine"] = spark.table(f"{schema_name('marts', target, default_schema)}.time_spine")
+    return quality.full_report(models)
+
+
 def quality_report_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 23 declared checks of the staged questions."""
     return quality.model_report("stg_questions", _models(Models(spark, source_dir)))

@@ -62,3 +62,18 @@ def test_metrics_over_published_tables_match_raw(spark):
                     group_by=["question__tags_group"], where="question__tag_count = 1")
     assert_same_rows(metrics.published_layer(spark, "dev", "pub").query(**by_group).toPandas(),
                      metrics.layer(spark, src).query(**by_group).toPandas())
+
+
+def test_quality_report_over_published_tables(spark):
+    from tagmart.jobs import quality
+    src = source_dir("sf0.001")
+    build.build_all_models(spark, src, target="dev", default_schema="qual",
+                           root=tempfile.mkdtemp(prefix="warehouse-"))
+    published = {(r.model_name, r.check_name): r.failures
+                 for r in quality.published_quality_report(spark, "dev", "qual").collect()}
+    raw = {(r.model_name, r.check_name): r.failures
+           for r in quality.quality_report(spark, src).collect()}
+    assert len(published) == 127
+    # The calendar differs only by its end date; every other check agrees.
+    assert {k: v for k, v in published.items() if k[0] != "time_spine"} == \
+        {k: v for k, v in raw.items() if k[0] != "time_spine"}
