@@ -2,7 +2,7 @@
 
 Each ``NAME.sql`` computes what the job of the same name returns, written in
 a portable SQL dialect (DuckDB's) with one view per source table. They state
-the expected results independently of Spark and serve as test references.
+the expected results independently of Spark, for tests.
 """
 
 from __future__ import annotations

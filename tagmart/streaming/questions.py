@@ -94,7 +94,7 @@ def start_question_quarantine(posts_questions: DataFrame, quarantine: SnapshotTa
                               available_now: bool = True) -> StreamingQuery:
     """Route arriving rows: those failing a row-level check go to the
     quarantine log with the checks they fail, the rest to the staged log.
-    A row's verdict depends on the row alone, so the job is stateless."""
+    A row's outcome depends on the row alone, so the job is stateless."""
     stg = staging.stage_questions(posts_questions)
     writer = stg.writeStream.option("checkpointLocation", checkpoint).foreachBatch(routing_sink([
         (quarantine, quality.question_row_violations),

@@ -21,8 +21,8 @@ EDGE_ROWS = [
     (2, "Pandas|Python", "2020-01-01 23:59:59", None, 1),
     (3, "python", "2019-06-01 00:00:00", 103, 3),
     (4, "python", "2021-06-01 00:00:00", None, 0),
-    (5, "dbt", "2020-03-01 00:00:00", None, 0),
-    (6, "dbt", "2021-03-01 00:00:00", 106, 1),
+    (5, "pyspark", "2020-03-01 00:00:00", None, 0),
+    (6, "pyspark", "2021-03-01 00:00:00", 106, 1),
     (7, "regex|c#|.net", "2020-01-02 00:00:00", None, 1),
     (8, "|python|", "2020-01-03 00:00:00", None, 1),
     (9, "sql|sql", "2020-01-03 00:00:00", 109, 2),
@@ -45,5 +45,5 @@ def edge_questions(spark: SparkSession) -> DataFrame:
 def edge_tags(spark: SparkSession) -> DataFrame:
     """A tag table knowing some of the edge tags."""
     rows = [(1, "python", 100, None, None), (2, "pandas", 50, None, None),
-            (3, "dbt", 20, None, None), (4, "sql", 10, None, None)]
+            (3, "pyspark", 20, None, None), (4, "sql", 10, None, None)]
     return spark.createDataFrame(rows, declared_schema("tags"))

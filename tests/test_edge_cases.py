@@ -18,7 +18,7 @@ def test_dim_question_groups_and_volumes(stg):
     rows = {r.question_id: r for r in marts.dim_question(stg).collect()}
     expected = {
         1: (2, "pandas|python", 2), 2: (2, "pandas|python", 2), 3: (1, "python", 3),
-        4: (1, "python", 3), 5: (1, "dbt", 2), 6: (1, "dbt", 2), 7: (3, ".net|c#|regex", 1),
+        4: (1, "python", 3), 5: (1, "pyspark", 2), 6: (1, "pyspark", 2), 7: (3, ".net|c#|regex", 1),
         8: (3, "python", 3), 9: (2, "sql|sql", 1), 10: (1, None, 2), 11: (None, None, 2),
     }
     for qid, (count, group, volume) in expected.items():
@@ -58,18 +58,18 @@ def test_fact_tag_daily_pairs(spark, stg):
 
 def test_yoy_pooled_and_gaps(spark, stg):
     star = marts.star(marts.fact_question(stg), marts.dim_question(stg))
-    rows = analyses.yoy_answer_ratio(star, tags=("python", "dbt"), as_of="2022-06-01").collect()
+    rows = analyses.yoy_answer_ratio(star, tags=("python", "pyspark"), as_of="2022-06-01").collect()
     assert [r.question_year for r in rows] == [2019, 2020, 2021]
     assert [r.question_to_answer_ratio for r in rows] == [3.0, 0.0, 0.5]
     assert [r.yoy_pct_change for r in rows] == [None, -1.0, None]
-    per_tag = analyses.yoy_tag_comparison(star, tags=("python", "dbt"), as_of="2022-06-01")
+    per_tag = analyses.yoy_tag_comparison(star, tags=("python", "pyspark"), as_of="2022-06-01")
     python_2021 = [r for r in per_tag.collect() if r.tag == "python" and r.question_year == 2021][0]
     assert python_2021.prev_year_ratio == 3.0
 
 
 def test_year_cutoff_excludes_older_years(spark, stg):
     star = marts.star(marts.fact_question(stg), marts.dim_question(stg))
-    rows = analyses.yoy_answer_ratio(star, tags=("python", "dbt"), as_of="2022-06-01",
+    rows = analyses.yoy_answer_ratio(star, tags=("python", "pyspark"), as_of="2022-06-01",
                                      years_back=1).collect()
     assert [r.question_year for r in rows] == [2021]
 
@@ -78,7 +78,7 @@ def test_canonicalization_impact(spark, stg):
     r = marts.canonicalization_impact(stg, marts.canonical_tags(stg)).collect()[0]
     assert r.total_questions == 11
     assert r.distinct_raw_strings == 8
-    # groups: pandas|python, python (x2 raw: 'python', '|python|'), dbt, .net|c#|regex,
+    # groups: pandas|python, python (x2 raw: 'python', '|python|'), pyspark, .net|c#|regex,
     # sql|sql, NULL
     assert r.distinct_groups == 6
     assert r.strings_collapsed == 2
