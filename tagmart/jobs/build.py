@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from tagmart.plans import analyses, marts, staging
-from tagmart.session import storage_root
+from tagmart.session import pin_utc, storage_root
 from tagmart.sources.publish import ensure_schema, publish_model, schema_name
 from tagmart.sources.reader import read_source
 
@@ -29,6 +29,7 @@ def build_all_models(spark: SparkSession, source_dir: str, target: str = "dev",
     analyses pair them without a shuffle. Returns one row per published
     relation with its schema and row count.
     """
+    pin_utc(spark)
     root = root or f"{storage_root(spark)}/warehouse"
     published: dict[str, str] = {}
 

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tagmart.plans import marts, staging
+from tagmart.session import pin_utc
 from tagmart.sources.reader import read_source
 
 
@@ -16,10 +17,7 @@ class Models:
     scans) what it touches."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
-        # Days, weeks, months and years are cut in UTC; the jobs pin the
-        # session zone so results do not move with the machine's zone.
-        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        pin_utc(spark)
         self.spark = spark
         self.source_dir = source_dir
 
@@ -76,6 +74,7 @@ class PublishedModels:
     def __init__(self, spark: SparkSession, target: str = "dev",
                  default_schema: str = "analytics"):
         from tagmart.sources.publish import schema_name
+        pin_utc(spark)
         self.spark = spark
         self.source_dir = None
         self._schema = {layer: schema_name(layer, target, default_schema)

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tagmart.jobs.inputs import Models
-from tagmart.session import storage_root
+from tagmart.session import pin_utc, storage_root
 from tagmart.sources.reader import read_source_stream
 from tagmart.sources.store import SnapshotTable
 from tagmart.streaming import questions
@@ -26,6 +26,7 @@ STATE_LAYOUT = "changelog-1"
 
 
 def _state(spark: SparkSession, job: str, source_dir: str) -> str:
+    pin_utc(spark)
     key = hashlib.md5(f"{source_dir.rstrip('/')}|{STATE_LAYOUT}".encode()).hexdigest()[:16]
     return f"{storage_root(spark)}/streams/{job}/{key}"
 

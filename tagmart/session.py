@@ -32,6 +32,13 @@ def create_session(master: str | None = None, app_name: str = "tagmart",
     return builder.getOrCreate()
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Cut days, weeks, months and years in UTC: jobs pin the session zone so
+    results do not move with the zone of the machine that runs them."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder that writing jobs use for stored tables and state.
 
