@@ -22,7 +22,7 @@ from tagmart.streaming.sinks import KeyedChangelog
 
 # Bumped whenever the stored layout of a job's state changes, so a new layout
 # never resumes from a checkpoint written for an older one.
-STATE_LAYOUT = "changelog-1"
+STATE_LAYOUT = "changelog-2"
 
 
 def _state(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -44,12 +44,14 @@ def stream_question_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_fact_tag_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily tag fact maintained by a stream of question rows."""
     state = _state(spark, "stream_fact_tag_daily", source_dir)
-    table = KeyedChangelog(spark, f"{state}/fact_tag_daily", ["tag_name", "date_day"])
-    q = questions.start_fact_tag_daily(read_source_stream(spark, source_dir, "posts_questions"),
-                                       Models(spark, source_dir).stg_tags, table,
-                                       f"{state}/checkpoint")
-    q.awaitTermination()
-    return table.read()
+    keys = ["tag_name", "date_day"]
+    distinct = KeyedChangelog(spark, f"{state}/distinct", keys)
+    measures = KeyedChangelog(spark, f"{state}/measures", keys)
+    for q in questions.start_fact_tag_daily(
+            read_source_stream(spark, source_dir, "posts_questions"), distinct, measures,
+            f"{state}/checkpoint"):
+        q.awaitTermination()
+    return questions.read_fact_tag_daily(distinct, measures, Models(spark, source_dir).stg_tags)
 
 
 def stream_question_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

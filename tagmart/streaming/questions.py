@@ -3,7 +3,7 @@
 Rows arrive in delivery order, late and repeated rows included. No watermark
 is set: every job keeps exact results however late a row comes, so its state
 is kept for the life of the stream (one entry per question, or per tag and
-day). Progress and state are checkpointed, and each sink stores one snapshot
+day, or per tag, day and question). Progress and state are checkpointed, and each sink stores one snapshot
 per micro-batch id, so a restart neither loses nor repeats a batch. Keyed
 results are kept as changelogs: a batch writes only the keys it changed.
 """
@@ -46,19 +46,29 @@ def start_question_upsert(posts_questions: DataFrame, table: KeyedChangelog,
     return writer.start()
 
 
-def daily_tag_stream(posts_questions: DataFrame) -> DataFrame:
-    """The daily tag measures maintained as rows arrive.
-
-    One stateful aggregate per (tag, day): the distinct question count is the
-    size of the set of question ids seen for that key (exact, and bounded by
-    the questions of one tag on one day); the other measures count or sum
-    every pair, as the batch fact does.
-    """
+def _daily_pairs(posts_questions: DataFrame) -> DataFrame:
     pairs = marts.tag_pairs(staging.stage_questions(posts_questions).select(
         "question_id", "creation_date", "accepted_answer_id", "answer_count",
         "view_count", "comment_count", "score", "favorite_count", "tags"))
-    return pairs.groupBy("tag_name", F.date_trunc("day", "creation_date").alias("date_day")).agg(
-        F.size(F.collect_set("question_id")).cast("long").alias("total_questions"),
+    return pairs.withColumn("date_day", F.date_trunc("day", "creation_date"))
+
+
+def daily_distinct_stream(posts_questions: DataFrame) -> DataFrame:
+    """Distinct questions per (tag, day) as rows arrive.
+
+    The de-duplication state is keyed by (tag, day, question), so it spreads
+    over tasks even when one tag and day hold a large share of all rows; the
+    count per (tag, day) that follows is a plain counter.
+    """
+    return _daily_pairs(posts_questions) \
+        .dropDuplicates(["tag_name", "date_day", "question_id"]) \
+        .groupBy("tag_name", "date_day").agg(F.count(F.lit(1)).alias("total_questions"))
+
+
+def daily_measures_stream(posts_questions: DataFrame) -> DataFrame:
+    """The additive daily measures per (tag, day), counting every pair as the
+    batch fact does."""
+    return _daily_pairs(posts_questions).groupBy("tag_name", "date_day").agg(
         F.sum("answer_count").alias("total_answers"),
         F.count_if(F.col("accepted_answer_id").isNotNull()).alias("questions_with_accepted_answer"),
         F.count_if(F.col("answer_count") > 0).alias("questions_with_answers"),
@@ -69,24 +79,36 @@ def daily_tag_stream(posts_questions: DataFrame) -> DataFrame:
     )
 
 
-def start_fact_tag_daily(posts_questions: DataFrame, stg_tags: DataFrame, table: KeyedChangelog,
-                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the stored daily tag fact; a late row updates its own day."""
+def start_fact_tag_daily(posts_questions: DataFrame, distinct: KeyedChangelog,
+                         measures: KeyedChangelog, checkpoint: str,
+                         available_now: bool = True) -> list[StreamingQuery]:
+    """Maintain the daily tag fact's two halves; a late row updates its own
+    day. Two queries read the same stream, each with its own checkpoint and
+    changelog; :func:`read_fact_tag_daily` puts them together."""
+    queries = []
+    for frame, table, name in ((daily_distinct_stream(posts_questions), distinct, "distinct"),
+                               (daily_measures_stream(posts_questions), measures, "measures")):
+        writer = frame.writeStream.outputMode("update") \
+            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}") \
+            .foreachBatch(keyed_upsert_sink(table))
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        queries.append(writer.start())
+    return queries
+
+
+def read_fact_tag_daily(distinct: KeyedChangelog, measures: KeyedChangelog,
+                        stg_tags: DataFrame) -> DataFrame:
+    """The stored daily tag fact: both halves matched on (tag, day), with the
+    tag id looked up and the daily key added."""
+    keys = ["tag_name", "date_day"]
+    joined = measures.read().join(distinct.read(), keys, "inner")
     lookup = stg_tags.where(F.col("tag_name").isNotNull()) \
         .groupBy(F.col("tag_name").alias("lookup_name")).agg(F.min("tag_id").alias("tag_id"))
-
-    def shape(batch: DataFrame) -> DataFrame:
-        joined = batch.join(F.broadcast(lookup), batch["tag_name"] == lookup["lookup_name"], "left")
-        return joined.select(
-            surrogate_key(F.col("tag_name"), F.date_format("date_day", "yyyy-MM-dd"))
-            .alias("tag_daily_id"),
-            *[c for c in marts.FACT_TAG_DAILY_COLUMNS if c != "tag_daily_id"])
-
-    writer = daily_tag_stream(posts_questions).writeStream.outputMode("update") \
-        .option("checkpointLocation", checkpoint) \
-        .foreachBatch(keyed_upsert_sink(table, shape))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    joined = joined.join(lookup, joined["tag_name"] == lookup["lookup_name"], "left")
+    return joined.select(
+        surrogate_key(F.col("tag_name"), F.date_format("date_day", "yyyy-MM-dd"))
+        .alias("tag_daily_id"),
+        *[c for c in marts.FACT_TAG_DAILY_COLUMNS if c != "tag_daily_id"])
 
 
 def start_question_quarantine(posts_questions: DataFrame, quarantine: SnapshotTable,

@@ -53,14 +53,17 @@ def test_daily_fact_stream_matches_batch_over_several_batches(spark):
     src = source_dir("sf0.01")
     folder = _split_source(spark, src)
     state = tempfile.mkdtemp(prefix="stream-state-")
-    table = KeyedChangelog(spark, os.path.join(state, "table"), ["tag_name", "date_day"],
-                           compact_every=2)
+    keys = ["tag_name", "date_day"]
+    distinct = KeyedChangelog(spark, os.path.join(state, "d"), keys, compact_every=2)
+    measures = KeyedChangelog(spark, os.path.join(state, "m"), keys, compact_every=2)
     stream = read_source_stream(spark, folder, "posts_questions", max_files_per_trigger=1)
     tags = staging.stage_tags(read_source(spark, src, "tags"))
-    questions.start_fact_tag_daily(stream, tags, table,
-                                   os.path.join(state, "checkpoint")).awaitTermination()
-    assert len(table.batches()) >= 3
-    assert_same_rows(table.read().toPandas(), models.fact_tag_daily(spark, src).toPandas())
+    for q in questions.start_fact_tag_daily(stream, distinct, measures,
+                                            os.path.join(state, "checkpoint")):
+        q.awaitTermination()
+    assert len(distinct.batches()) >= 3 and len(measures.batches()) >= 3
+    assert_same_rows(questions.read_fact_tag_daily(distinct, measures, tags).toPandas(),
+                     models.fact_tag_daily(spark, src).toPandas())
 
 
 def test_quarantine_stream_matches_batch(spark):
