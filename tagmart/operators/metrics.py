@@ -83,6 +83,12 @@ class MetricQueryError(ValueError):
 
 
 _ITEM = re.compile(r"\b([a-z][a-z0-9_]*?__[a-z0-9_]+)\b")
+_QUOTED = re.compile(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"")
+
+
+def filter_items(where: str | None) -> list[str]:
+    """The group-by style items a filter names (quoted literals skipped)."""
+    return _ITEM.findall(_QUOTED.sub("''", where or ""))
 
 
 class SemanticLayer:
@@ -140,9 +146,12 @@ class SemanticLayer:
         raise MetricQueryError(f"{item!r} is not reachable from model {fact.name}")
 
     def _candidates(self, fact: SemanticModel, entity: str) -> list[SemanticModel]:
+        """Models an entity's dimensions can come from: the measure model's
+        own dimensions belong to its primary entity; any entity it holds can
+        reach the model where that entity is primary."""
         if entity not in fact.entities:
             return []
-        out = [fact]
+        out = [fact] if entity == fact.primary_entity else []
         out += [m for m in self.models.values()
                 if m is not fact and m.primary_entity == entity]
         return out
@@ -151,7 +160,7 @@ class SemanticLayer:
     def _one_fact(self, fact: SemanticModel, metrics: Sequence[str], group_by: Sequence[str],
                   where: str | None) -> DataFrame:
         items = list(group_by)
-        where_items = [x for x in _ITEM.findall(where or "") if x not in items]
+        where_items = [x for x in filter_items(where) if x not in items]
         joins: dict[str, SemanticModel] = {}
         cols: dict[str, Column] = {}
         for item in items + where_items:
@@ -219,7 +228,7 @@ class SemanticLayer:
         matched on the shared time items with a full outer join."""
         bad = [g for g in group_by if not g.startswith(METRIC_TIME + "__")]
         if not group_by or bad or (where and any(
-                not x.startswith(METRIC_TIME + "__") for x in _ITEM.findall(where))):
+                not x.startswith(METRIC_TIME + "__") for x in filter_items(where))):
             raise MetricQueryError(
                 "metrics from different models share only metric_time; group by a "
                 f"metric_time grain and nothing else (got {list(group_by)}, where={where!r})")

@@ -68,3 +68,15 @@ def test_filter_on_ungrouped_dimension(spark):
     expected = sum(r.total_questions for r in all_years.where(F.col("question__has_been_edited"))
                    .collect())
     assert total == expected
+
+
+def test_filter_literals_and_foreign_entity_dimensions(layer):
+    from tagmart.operators.metrics import filter_items
+    assert filter_items("question__tags_group in ('a__b', \"c__d\") and metric_time__year > 0") \
+        == ["question__tags_group", "metric_time__year"]
+    out = layer.query(["tag_total_questions"], group_by=["tag__tag_name"],
+                      where="tag_daily__tag_name = 'python'").collect()
+    assert [r.tag__tag_name for r in out] == ["python"]
+    plan = layer.query(["tag_total_questions"], group_by=["tag__tag_name"]) \
+        ._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan
