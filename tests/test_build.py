@@ -77,3 +77,20 @@ def test_quality_report_over_published_tables(spark):
     # The calendar differs only by its end date; every other check agrees.
     assert {k: v for k, v in published.items() if k[0] != "time_spine"} == \
         {k: v for k, v in raw.items() if k[0] != "time_spine"}
+
+
+def test_published_question_tables_join_without_a_shuffle(spark):
+    from tagmart.jobs.inputs import PublishedModels
+    build.build_all_models(spark, source_dir("sf0.001"), target="dev", default_schema="co",
+                           root=tempfile.mkdtemp(prefix="warehouse-"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star = PublishedModels(spark, "dev", "co").star
+        plan = star._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert "Exchange hashpartitioning(question_id" not in plan
+        from tagmart.jobs.inputs import Models
+        assert star.count() == Models(spark, source_dir("sf0.001")).star.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
