@@ -76,10 +76,11 @@ def canonical_tags(stg_questions: DataFrame) -> DataFrame:
     return canonical_rows(raw)
 
 
-def dim_question(stg_questions: DataFrame) -> DataFrame:
+def dim_question(stg_questions: DataFrame, **group_size_options) -> DataFrame:
     """One row per staged row (repeats kept): attributes, canonical group and
     ``tag_combination_volume``, the rows sharing that group (all NULL-group
-    rows form one group)."""
+    rows form one group). ``group_size_options`` tune how the largest groups
+    are spread (see :func:`with_group_size`)."""
     tags = F.col("tags")
     group = F.when(tags.isNotNull(), canonical_group(tags))
     rows = stg_questions.select(
@@ -89,8 +90,8 @@ def dim_question(stg_questions: DataFrame) -> DataFrame:
         F.when(tags.isNotNull(), group_id(group)).alias("tags_group_id"),
         "has_accepted_answer", "creation_date", "last_activity_date",
         "last_edit_date", "owner_user_id", "accepted_answer_id")
-    return with_group_size(rows, ["tags_group"], "tag_combination_volume") \
-        .select(*DIM_QUESTION_COLUMNS)
+    return with_group_size(rows, ["tags_group"], "tag_combination_volume",
+                           **group_size_options).select(*DIM_QUESTION_COLUMNS)
 
 
 def fact_question(stg_questions: DataFrame) -> DataFrame:
