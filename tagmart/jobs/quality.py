@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagmart.jobs.inputs import Models
@@ -132,13 +134,14 @@ def question_row_violations(spark: SparkSession, source_dir: str,
 
     Stores the failing rows (with the names of the checks they fail) as the
     quarantine table and the passing rows as the validated staged questions,
-    each as a new snapshot under ``<root>/quarantine`` and
-    ``<root>/validated`` (root defaults to the session's shared storage
-    folder), and returns the quarantined rows as stored.
+    each as a new snapshot under ``<root>/quarantine/<source key>`` and
+    ``<root>/validated/<source key>`` (root defaults to the session's shared
+    storage folder), and returns the quarantined rows as stored.
     """
     stg = Models(spark, source_dir).stg_questions
     root = (output_root or storage_root(spark)).rstrip("/")
-    SnapshotTable(spark, f"{root}/validated/stg_questions").write(
+    key = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    SnapshotTable(spark, f"{root}/validated/{key}/stg_questions").write(
         quality.question_row_passes(stg))
-    return SnapshotTable(spark, f"{root}/quarantine/stg_questions").replace(
+    return SnapshotTable(spark, f"{root}/quarantine/{key}/stg_questions").replace(
         quality.question_row_violations(stg))
