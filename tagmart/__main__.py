@@ -21,6 +21,7 @@ JOB_MODULES = ("models", "analyses", "metrics", "quality", "refresh", "insights"
 
 
 def find_job(name: str):
+    """The job function of that name in ``tagmart.jobs``."""
     for module_name in JOB_MODULES:
         module = importlib.import_module(f"tagmart.jobs.{module_name}")
         fn = getattr(module, name, None)
@@ -31,6 +32,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, then show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m tagmart", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")

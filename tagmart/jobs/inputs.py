@@ -22,6 +22,7 @@ class Models:
         self.source_dir = source_dir
 
     def source(self, name: str) -> DataFrame:
+        """One declared source, typed."""
         return read_source(self.spark, self.source_dir, name)
 
     @cached_property

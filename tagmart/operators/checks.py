@@ -34,10 +34,12 @@ def bound_literal(value) -> Column:
 
 # -- row-level violation predicates (never NULL) -----------------------------
 def null_violation(col: str) -> Column:
+    """True where the column is NULL."""
     return F.col(col).isNull()
 
 
 def range_violation(col: str, min_value=None, max_value=None) -> Column:
+    """True where the value lies outside the inclusive bounds; NULL passes."""
     cond = F.lit(False)
     if min_value is not None:
         cond = cond | F.coalesce(F.col(col) < bound_literal(min_value), F.lit(False))
@@ -47,10 +49,12 @@ def range_violation(col: str, min_value=None, max_value=None) -> Column:
 
 
 def regex_violation(col: str, pattern: str) -> Column:
+    """True where non-NULL text does not match the pattern in full."""
     return F.coalesce(~F.col(col).rlike(full_match(pattern)), F.lit(False))
 
 
 def expression_violation(predicate: str | Column) -> Column:
+    """True where the predicate is false; a NULL outcome passes."""
     pred = F.expr(predicate) if isinstance(predicate, str) else predicate
     return F.coalesce(~pred, F.lit(False))
 
@@ -149,9 +153,11 @@ class CheckSpec:
 
     @property
     def row_level(self) -> bool:
+        """Whether the check is decided by each row alone."""
         return self.kind in ("not_null", "min", "regex", "expression")
 
     def violation(self) -> Column:
+        """A never-NULL column: true on rows that fail the check."""
         if self.kind == "not_null":
             return null_violation(self.args[0])
         if self.kind == "min":
@@ -164,34 +170,42 @@ class CheckSpec:
 
 
 def not_null(col: str) -> CheckSpec:
+    """The column is never NULL."""
     return CheckSpec("not_null", f"not_null:{col}", (col,))
 
 
 def unique(col: str) -> CheckSpec:
+    """No non-NULL value of the column appears twice."""
     return CheckSpec("unique", f"unique:{col}", (col,))
 
 
 def unique_combination(*cols: str) -> CheckSpec:
+    """No combination of the columns appears twice."""
     return CheckSpec("unique_combination", "unique_combination:" + ",".join(cols), tuple(cols))
 
 
 def relationship(col: str, parent: str, field: str, severity: str = "error") -> CheckSpec:
+    """Every non-NULL value of the column is a ``field`` of model ``parent``."""
     return CheckSpec("relationship", f"relationship:{col}", (col, parent, field), severity)
 
 
 def minimum(col: str, value) -> CheckSpec:
+    """The column is at least ``value`` (inclusive); NULL passes."""
     return CheckSpec("min", f"min:{col}", (col, value))
 
 
 def regex(col: str, pattern: str) -> CheckSpec:
+    """Non-NULL text of the column matches ``pattern`` in full."""
     return CheckSpec("regex", f"regex:{col}", (col, pattern))
 
 
 def expression(name: str, predicate: str) -> CheckSpec:
+    """A named row condition holds; a NULL outcome passes."""
     return CheckSpec("expression", f"expression:{name}", (predicate,))
 
 
 def equal_rowcount(other: str) -> CheckSpec:
+    """The model has as many rows as model ``other``."""
     return CheckSpec("equal_rowcount", f"equal_rowcount:{other}", (other,))
 
 

@@ -42,6 +42,7 @@ class Measure:
     expr: str
 
     def column(self, source: str) -> Column:
+        """The aggregate over the column holding this measure's input."""
         value = F.col(source)
         if self.agg == "sum":
             return F.sum(value)
@@ -75,6 +76,7 @@ class Metric:
 
     @property
     def is_ratio(self) -> bool:
+        """Whether the metric divides two metrics."""
         return self.numerator is not None
 
 
@@ -107,6 +109,7 @@ class SemanticLayer:
 
     # -- resolution -------------------------------------------------------
     def measures_of(self, metric: str) -> list[str]:
+        """The measures a metric is computed from."""
         if metric not in self.metrics:
             raise MetricQueryError(f"unknown metric {metric!r}")
         m = self.metrics[metric]
