@@ -169,6 +169,14 @@ def metrics_by_edit_month(spark: SparkSession, source_dir: str) -> DataFrame:
         order_by=["question__last_edit_date__month"])
 
 
+def metrics_tag_volume_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tag acceptance by order-of-magnitude band of the site's own tag volume:
+    do widely used tags get answers accepted more often?"""
+    return layer(spark, source_dir).query(
+        ["tag_total_questions", "tag_questions_with_accepted_answer", "tag_acceptance_rate"],
+        group_by=["tag__tag_volume_band"], order_by=["tag__tag_volume_band"])
+
+
 def metrics_both_facts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly question totals beside monthly tag totals."""
     return layer(spark, source_dir).query(

@@ -8,6 +8,7 @@ not over tags, since a question counts once for each of its tags.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagmart.operators.metrics import Measure, Metric, SemanticLayer, SemanticModel
 
@@ -41,6 +42,16 @@ def question_models(fact_question: DataFrame, dim_question: DataFrame) -> list[S
     return [fact, dim]
 
 
+def volume_band(col: str):
+    """The order of magnitude of a positive count as its lower bound (1, 10,
+    100, ...), 0 for zero or less, NULL for NULL; taken from the number of
+    digits, so it is exact."""
+    v = F.col(col)
+    digits = F.length(v.cast("string"))
+    return F.when(v <= 0, F.lit(0).cast("long")) \
+        .when(v > 0, F.pow(F.lit(10), digits - 1).cast("long"))
+
+
 def tag_models(fact_tag_daily: DataFrame, dim_tags: DataFrame) -> list[SemanticModel]:
     """The daily tag fact and the tag dimension."""
     fact = SemanticModel(
@@ -60,9 +71,11 @@ def tag_models(fact_tag_daily: DataFrame, dim_tags: DataFrame) -> list[SemanticM
             Measure("tag_total_favorites", "sum", "total_favorites"),
         )})
     dim = SemanticModel(
-        name="dim_tags", frame=dim_tags, primary_entity="tag",
+        name="dim_tags", frame=dim_tags.withColumn("tag_volume_band", volume_band("tag_volume")),
+        primary_entity="tag",
         entities={"tag": "tag_id"},
-        dimensions={"tag_name": "tag_name", "tag_volume": "tag_volume"})
+        dimensions={"tag_name": "tag_name", "tag_volume": "tag_volume",
+                    "tag_volume_band": "tag_volume_band"})
     return [fact, dim]
 
 

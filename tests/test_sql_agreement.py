@@ -14,7 +14,8 @@ ORDERED = {"tag_acceptance", "tag_combination_acceptance", "yoy_answer_ratio",
            "metrics_yearly_acceptance", "metrics_yearly_comparison", "metrics_by_tag_count",
            "metrics_question_catalog", "metrics_tag_catalog", "metrics_tag_weekly",
            "metrics_questions_quarterly", "metrics_daily_questions", "metrics_edited_yearly",
-           "metrics_by_edit_month", "metrics_both_facts_monthly", "unknown_tags"}
+           "metrics_by_edit_month", "metrics_both_facts_monthly", "unknown_tags",
+           "metrics_tag_volume_bands"}
 
 
 def registered_jobs():
