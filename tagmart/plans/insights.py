@@ -105,9 +105,10 @@ def answer_latency(latest_questions: DataFrame, posts_answers: DataFrame,
                    accuracy: int = 10_000) -> DataFrame:
     """Hours from question creation to its first answer, per tag and year.
 
-    Questions are the current versions; answers are de-duplicated by id and
-    only those created at or after their question count (an earlier answer
-    time is a data error). A question counts for each distinct non-empty tag
+    Questions are the current versions; only answers created at or after their
+    question count (an earlier answer time is a data error). Repeated answer
+    rows are exact copies, so they change neither the first answer time nor
+    whether there is one, and need no de-duplicating shuffle. A question counts for each distinct non-empty tag
     it carries. Per (tag, UTC creation year): questions, answered questions,
     their share, the mean hours to the first answer and an approximate median
     (rank error about 1/accuracy). Answers are first reduced to one row per
@@ -115,7 +116,7 @@ def answer_latency(latest_questions: DataFrame, posts_answers: DataFrame,
     """
     answers = posts_answers.where(F.col("parent_id").isNotNull()
                                   & F.col("creation_date").isNotNull()) \
-        .select("id", "parent_id", "creation_date").dropDuplicates(["id"])
+        .select("parent_id", "creation_date")
     questions = latest_questions.select(F.col("id").alias("question_id"), "creation_date",
                                         F.lower("tags").alias("tags"))
     timed = answers.join(questions.select("question_id",
