@@ -18,7 +18,10 @@ def latest_question_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def answer_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Questions whose answer counter disagrees with their answer rows."""
     m = Models(spark, source_dir)
-    latest = insights.latest_question_versions(m.source("posts_questions"))
+    # Only the columns used are carried into the latest-version aggregate,
+    # which Catalyst cannot prune through.
+    latest = insights.latest_question_versions(
+        m.source("posts_questions").select("id", "last_activity_date", "answer_count"))
     return insights.answer_count_reconciliation(latest, m.source("posts_answers"))
 
 
@@ -62,5 +65,6 @@ def acceptance_propensity_model(spark: SparkSession, source_dir: str) -> DataFra
 def answer_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours from question creation to first answer, per tag and year."""
     m = Models(spark, source_dir)
-    latest = insights.latest_question_versions(m.source("posts_questions"))
+    latest = insights.latest_question_versions(
+        m.source("posts_questions").select("id", "last_activity_date", "creation_date", "tags"))
     return insights.answer_latency(latest, m.source("posts_answers"))

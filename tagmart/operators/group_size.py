@@ -20,7 +20,8 @@ DEFAULT_SALTS = 64
 def with_group_size(df: DataFrame, keys: Sequence[str], name: str,
                     hot_rows: int = DEFAULT_HOT_ROWS,
                     max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
-                    salts: int = DEFAULT_SALTS) -> DataFrame:
+                    salts: int = DEFAULT_SALTS,
+                    salt_cols: Sequence[str] | None = None) -> DataFrame:
     """Add ``name``: rows of ``df`` with the same ``keys`` (NULL is one group).
 
     Sizes come from a partial (map-side) aggregate joined back, not a window:
@@ -30,8 +31,10 @@ def with_group_size(df: DataFrame, keys: Sequence[str], name: str,
     get one of ``salts`` salt values from a hash of the row, and only their
     size rows are repeated once per salt. Every other group joins on salt 0.
     The hot list is ordered totally (ties broken by key), so a recomputed
-    task picks the same groups, and the salt is a hash of the row's values,
-    so a retried task salts every row as before.
+    task picks the same groups, and the salt is a hash of the row's values
+    in ``salt_cols`` (default: all columns), so a retried task salts every
+    row as before. Name narrow columns there: whatever the hash reads must be
+    scanned, even by queries that do not use it.
     """
     keys = list(keys)
     tmp = [f"__gs_key_{i}" for i in range(len(keys))]
@@ -43,7 +46,7 @@ def with_group_size(df: DataFrame, keys: Sequence[str], name: str,
     hot = F.broadcast(hot)
 
     rows = df.join(hot, null_safe_on(df, hot, keys, tmp), "left").drop(*tmp)
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in (salt_cols or df.columns)])
     rows = rows.withColumn("__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salts)))
                            .otherwise(F.lit(0)).cast("int")).drop("__hot")
 

@@ -30,6 +30,9 @@ DIM_QUESTION_COLUMNS = (
     "last_activity_date", "last_edit_date", "owner_user_id", "accepted_answer_id",
 )
 
+# Narrow columns that spread a hot group's rows over tasks (a row's version).
+DIM_SALT_COLUMNS = ("question_id", "last_activity_date")
+
 FACT_QUESTION_COLUMNS = (
     "question_id", "creation_date", "accepted_answer_id", "score", "view_count",
     "answer_count", "comment_count", "favorite_count",
@@ -90,8 +93,9 @@ def dim_question(stg_questions: DataFrame, **group_size_options) -> DataFrame:
         F.when(tags.isNotNull(), group_id(group)).alias("tags_group_id"),
         "has_accepted_answer", "creation_date", "last_activity_date",
         "last_edit_date", "owner_user_id", "accepted_answer_id")
+    options = {"salt_cols": DIM_SALT_COLUMNS, **group_size_options}
     return with_group_size(rows, ["tags_group"], "tag_combination_volume",
-                           **group_size_options).select(*DIM_QUESTION_COLUMNS)
+                           **options).select(*DIM_QUESTION_COLUMNS)
 
 
 def fact_question(stg_questions: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def refresh_dim_question(target: DataFrame, stg_questions: DataFrame,
                                 lookback_days)
     delta = marts.dim_question(delta_rows).drop("tag_combination_volume")
     merged = merge_upsert(target.drop("tag_combination_volume"), delta, "question_id")
-    result = with_group_size(merged, ["tags_group"], "tag_combination_volume") \
+    result = with_group_size(merged, ["tags_group"], "tag_combination_volume",
+                             salt_cols=marts.DIM_SALT_COLUMNS) \
         .select(*marts.DIM_QUESTION_COLUMNS)
     return result, delta_rows
 

@@ -38,3 +38,15 @@ def test_scans_read_only_needed_columns(spark):
     plan = physical(all_jobs()["fact_tag_daily"](spark, source_dir("sf0.01")))
     scans = [line for line in plan.splitlines() if "posts_questions" in line and "ReadSchema" in line]
     assert scans and all("body" not in s and "title" not in s for s in scans)
+
+
+@pytest.mark.parametrize("name", ["yoy_answer_ratio", "metrics_by_tag_count",
+                                  "metrics_top_combinations", "check_tag_reconciliation",
+                                  "answer_count_reconciliation", "answer_latency",
+                                  "tag_combination_acceptance", "post_quality_breakdown"])
+def test_queries_without_lengths_skip_the_body(spark, name):
+    import re
+    plan = physical(all_jobs()[name](spark, source_dir("sf0.01")))
+    scans = [line for line in plan.splitlines() if "posts_questions.parquet" in line]
+    assert scans
+    assert not any(re.search(r"ReadSchema: struct<[^>]*\bbody:", s) for s in scans), name
