@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagmart.llm import decontamination, line_dedup, packing, simhash, toxicity
 from tagmart.llm.queries import END_OF_TEXT, read, tokenizer_file
@@ -25,7 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave each repeated line only where it comes first."""
-    return line_dedup.drop_repeated_lines(docs)
+    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
