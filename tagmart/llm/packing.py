@@ -12,7 +12,6 @@ waits for another.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
@@ -25,46 +24,67 @@ from pyspark.sql import functions as F
 from tagmart.llm.tables import store
 
 # Words whose tokens a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+# How byte-level BPE cuts a text before it merges bytes.
+PIECES = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _encoders: dict[tuple, Encoder] = {}
 
 
-class Encoder:
-    """Token ids of texts as little-endian bytes, remembering each word's ids.
+class Irregular(Exception):
+    """A text whose white space doesn't part its words singly."""
+
+
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary:
+    printable characters for themselves, the others from code point 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class Encoder(dict):
+    """Token ids of texts as little-endian bytes; maps each word to its ids.
 
     Byte-level BPE never joins a word with the white space after it, so a text
-    can be cut where white space begins and encoded word by word. Texts with
-    runs of white space take the slower split that handles them all.
+    can be cut wherever white space begins and encoded word by word. Most words
+    follow a single space or line end; texts where that is not so are cut by a
+    slower expression. The merges are those of the tokenizer file, applied by a
+    faster library.
     """
 
     def __init__(self, path: str, end_id: int):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
+        tokenizer, letters = Tokenizer.from_file(path), byte_letters()
+        self.special = {str(t.content): i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        ranks = {bytes(letters[c] for c in token): i for token, i in tokenizer.get_vocab().items()
+                 if token not in self.special}
+        self.bpe = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=self.special)
+        self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 65536 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
-
-    @staticmethod
-    def split(text: str) -> list[str]:
-        parts = text.replace("\n", " \n").split(" ")
-        if any(not p or p[-1].isspace() for p in parts):
-            return re.split(r"(?<=\S)(?=\s)", text)
-        return [parts[0], *[p if p[0] == "\n" else " " + p for p in parts[1:]]]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.split(t) if t else [] for t in texts]
-        new = list({w for words in cut for w in words} - self.words.keys())
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
-            new = list({w for words in cut for w in words})
-        self.words.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.words.__getitem__, words)) + self.end for words in cut]
+    def ids(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return np.array(self.bpe.encode(text, allowed_special="all"), self.kind).tobytes()
+        return np.array(self.bpe.encode_ordinary(text), self.kind).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[-1].isspace():
+            raise Irregular
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = found = self.ids(word if word[0] == "\n" else " " + word)
+        return found
+
+    def encode(self, text: str) -> bytes:
+        first, *words = text.replace("\n", " \n").split(" ")
+        try:
+            if words and (not first or first[-1].isspace()):
+                raise Irregular
+            return b"".join([self.ids(first), *map(self.__getitem__, words), self.end])
+        except Irregular:
+            return b"".join([*map(self.ids, re.split(r"(?<=\S)(?=\s)", text)), self.end])
 
 
 def encoder(path: str, end_id: int) -> Encoder:
@@ -151,7 +171,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
         coder, part = encoder(tokenizer_path, end_id), TaskContext.get().partitionId()
         used: dict[str, int] = {}
         for batch in batches:
-            ids = coder.encode(list(batch["text"]))
+            ids = [coder.encode(text) for text in batch["text"]]
             begin = []
             for source, x in zip(batch["source"], ids):
                 begin.append(used.get(source, 0))

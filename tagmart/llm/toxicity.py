@@ -33,7 +33,7 @@ class WordIds(dict):
     """Bucket of each word, remembered; bucket 0 is padding."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= 500_000:
             self.clear()
         self[word] = found = zlib.crc32(word.encode("utf-8", "replace")) % (BUCKETS - 1) + 1
         return found
