@@ -19,9 +19,12 @@ GRAM = 6
 
 
 def _grams(df: DataFrame, size: int, *keep: str) -> DataFrame:
-    """(``keep``, at, gram) for every run of ``size`` words in column ``w``."""
+    """(``keep``, at, gram) for every run of ``size`` words in column ``w``.
+
+    The outer form matters: for the inner one Spark infers a filter that
+    computes all words anew for each of them."""
     return df.withColumn("grams", slices(F.col("w"), size, F.xxhash64)) \
-        .select(*keep, F.posexplode("grams").alias("at", "gram"))
+        .select(*keep, F.posexplode_outer("grams").alias("at", "gram")).where("gram is not null")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -38,12 +41,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     rows and missing ids do no harm. Other columns are not read.
     """
     width = window - GRAM + 1
-    read = docs.select(F.col(id_col).alias("doc"), F.md5(F.coalesce(text_col, F.lit(""))).alias("key"),
-                       hashed(words(F.col(text_col))).alias("w"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
+    key, w = F.md5("text").alias("key"), hashed(words(F.col("text"))).alias("w")
+    read = texts.select("doc", key, w)
     marked = read.withColumn("grams", slices(F.col("w"), GRAM, F.xxhash64)).select(
         "doc", "key", F.size("w").cast("long").alias("n_words"),
         F.array_distinct(slices(F.col("grams"), width, F.array_min)).alias("marks"))
-    texts = store(marked, "marks")
+    judged = store(marked, "marks")
 
     items = store(benchmark.select(F.col(item_col).cast("string").alias("item"),
                                    hashed(words(F.col(item_text_col))).alias("w"))
@@ -51,12 +55,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   .withColumn("entry", F.xxhash64("item", "w")), "items")
     long_items = items.where(F.size("w") >= window)
     item_marks = long_items.withColumn("grams", slices(F.col("w"), GRAM, F.xxhash64)) \
-        .select(F.explode(slices(F.col("grams"), width, F.array_min)).alias("mark")).distinct()
-    shared = texts.select("key", F.explode("marks").alias("mark")) \
+        .select(F.explode_outer(slices(F.col("grams"), width, F.array_min)).alias("mark")).distinct()
+    shared = judged.select("key", F.explode("marks").alias("mark")) \
         .join(store(item_marks, "item-marks"), "mark", "left_semi").select("key").distinct()
 
     # Extend: k-grams that match at the same distance from each other form one passage.
-    suspects = read.select("key", "w").join(store(shared, "suspects"), "key", "left_semi")
+    shared = store(shared, "suspects")
+    suspects = texts.join(shared, F.md5("text") == shared["key"], "left_semi").select(key, w)
     item_grams = store(_grams(long_items, GRAM, "item", "entry").withColumnRenamed("at", "item_at"), "item-grams")
     anchors = _grams(suspects, GRAM, "key").join(item_grams, "gram") \
         .select("key", "item", "entry", "at", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
@@ -78,7 +83,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     n_hit = hits.select("key", F.explode(F.sequence("first", "last")).alias("at")).distinct() \
         .groupBy("key").agg(F.count("*").alias("n_hit"))
     found = hits.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    result = texts.select("doc", "key", "n_words").join(
+    result = judged.select("doc", "key", "n_words").join(
         store(n_hit.join(found, "key"), "hits"), "key", "left")
     n = F.coalesce("n_hit", F.lit(0).cast("long"))
     return result.select(F.col("doc").alias(id_col), F.col("key").alias("text_key"), "n_words",

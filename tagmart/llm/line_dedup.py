@@ -85,7 +85,8 @@ def segment_keys(w: Column, edits: int) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("at", "text"))
+    # The outer form keeps Spark from splitting each text twice, to filter empty ones.
+    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode_outer(F.split(text_col, "\n")).alias("at", "text"))
     cut = lines.select("doc", "at", F.array_remove(F.split("text", r"\s+"), "").alias("words"))
     return cut.where(F.size("words") >= min_words).select(
         "doc", "at", F.transform("words", lambda x: F.xxhash64(x)).alias("w")) \
