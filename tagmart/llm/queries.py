@@ -7,9 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmart.llm import decontamination, line_dedup, packing, simhash, toxicity
+from tagmart.llm import (decontamination, html_text, line_dedup, packing, pii, secret_scan, simhash,
+                         toxicity, url_filter)
+from tagmart.llm.spans import labels
 
 END_OF_TEXT = 1
+# Hosts and paths that are always allowed or blocked.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -52,3 +57,38 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labelled ones."""
     return toxicity.toxicity(read(spark, source_dir, "documents"), read(spark, source_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind."""
+    kinds = ("email", "ip", "card", "phone")
+    found = pii.personal_data(read(spark, source_dir, "documents"))
+    base = F.concat(*kinds)
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
+                        F.sha2(labels(base), 256).alias("base_sha256"),
+                        labels(F.concat(base, "other")).alias("spans"))
+
+
+def secret_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds credentials, and how many look live."""
+    kinds = ("assign", "access", "hex")
+    found = secret_scan.secrets(read(spark, source_dir, "documents"))
+
+    def ordered(*names: str):
+        ranked = [F.transform(k, lambda s, i=i: F.struct(s["start"].alias("start"), F.lit(i).alias("rank"),
+                                                         s["label"].alias("label"))) for i, k in enumerate(names)]
+        return labels(F.array_sort(F.concat(*ranked)))
+
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
+                        F.sha2(ordered(*kinds), 256).alias("base_sha256"),
+                        ordered(*kinds, "mixed").alias("spans"), "n_live", "n_example")
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its URL alone."""
+    return url_filter.judge_urls(read(spark, source_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.main_text(read(spark, source_dir, "pages"))
