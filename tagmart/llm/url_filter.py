@@ -23,7 +23,7 @@ UNWANTED = {"adult", "bet", "bets", "betting", "casino", "escort", "gambling", "
             "poker", "porn", "sex", "slots", "spam", "viagra", "xxx"}
 # Stands for the URL itself among its words, and so for the share of bad URLs.
 EVERY = ""
-# What an unwanted word counts for before any URL has been read.
+# Bad URLs with each unwanted word that are taken as seen beforehand.
 KNOWN_BAD = 20
 
 
@@ -128,11 +128,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     model = top(seen, "word").set_index("word").astype(float)
     urls_of = model.loc[EVERY] if EVERY in model.index else pd.Series({"n": 0.0, "bad": 0.0})
     model = model.drop(EVERY, errors="ignore")
-    bad, good, size = model["bad"], model["n"] - model["bad"], len(model) + 1
-    bad = bad.add(pd.Series(KNOWN_BAD, index=sorted(UNWANTED)), fill_value=0)
-    good = good.reindex(bad.index, fill_value=0)
-    odds = ((bad + 1) / (bad.sum() + size) / ((good + 1) / (good.sum() + size))).map(math.log).to_dict()
-    prior = math.log((urls_of["bad"] + 1) / (urls_of["n"] - urls_of["bad"] + 1))
+    n_bad, n_good = urls_of["bad"], urls_of["n"] - urls_of["bad"]
+    bad, good = model["bad"].to_dict(), (model["n"] - model["bad"]).to_dict()
+    odds = {}
+    for word in {*bad, *UNWANTED}:
+        known = KNOWN_BAD if word in UNWANTED else 0
+        odds[word] = math.log((bad.get(word, 0) + known + 1) / (n_bad + known + 2)
+                              / ((good.get(word, 0) + 1) / (n_good + 2)))
+    prior = math.log((n_bad + 1) / (n_good + 1))
 
     @F.pandas_udf("boolean")
     def unwanted(hosts: pd.Series, paths: pd.Series) -> pd.Series:
