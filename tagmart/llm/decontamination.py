@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagmart.llm.tables import store
+from tagmart.llm.tables import sized, store
 from tagmart.llm.text import hashed, slices, words
 
 GRAM = 6
@@ -60,7 +60,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         .join(store(item_marks, "item-marks"), "mark", "left_semi").select("key").distinct()
 
     # Extend: k-grams that match at the same distance from each other form one passage.
-    shared = store(shared, "suspects")
+    shared = sized(store(shared, "suspects"), max_rows=200_000)
     suspects = texts.join(shared, F.md5("text") == shared["key"], "left_semi").select(key, w)
     item_grams = store(_grams(long_items, GRAM, "item", "entry").withColumnRenamed("at", "item_at"), "item-grams")
     anchors = _grams(suspects, GRAM, "key").join(item_grams, "gram") \
@@ -95,5 +95,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **how) -> DataFrame:
     """``docs`` without the contaminated ones; all columns and other rows stay."""
     judged = contamination(docs, benchmark, text_col=text_col, **how)
-    bad = store(judged.where("contaminated").select("text_key").distinct(), "contaminated")
+    bad = sized(store(judged.where("contaminated").select("text_key").distinct(), "contaminated"), max_rows=200_000)
     return docs.join(bad, F.md5(F.coalesce(docs[text_col], F.lit(""))) == bad["text_key"], "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagmart.llm.components import connected_components
-from tagmart.llm.tables import store
+from tagmart.llm.tables import sized, store
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -121,7 +121,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    .withColumn("most", F.max("line").over(by_key))
                    .where("common is not null and least <> most")
                    .select("key", "line", "own", "common"), "shared-segments")
-    asked = store(shared.select("line").distinct(), "asked-lines")
+    asked = sized(store(shared.select("line").distinct(), "asked-lines"))
     texts = store(_lines(docs, id_col, text_col, min_words).join(asked, "line", "left_semi")
                   .groupBy("line").agg(F.first("w").alias("w")), "line-words")
 
@@ -149,7 +149,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .withColumn("class_id", F.coalesce("component", "line"))
     totals = classes.groupBy("class_id").agg(F.sum("n").alias("n_lines"), F.min("first").alias("first")) \
         .where("n_lines > 1")
-    members = store(classes.select("line", "class_id").join(totals, "class_id"), "line-classes")
+    members = sized(store(classes.select("line", "class_id").join(totals, "class_id"), "line-classes"), max_rows=200_000)
     return places.select("doc", "at", "line").join(members, "line").select(
         F.col("doc").alias(id_col), F.col("at").alias("line_no"), "class_id",
         F.col("first")["doc"].alias("first_id"), F.col("first")["at"].alias("first_line_no"), "n_lines",
@@ -161,8 +161,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with only the first line left of each class of repeated lines.
     All rows and columns stay; other lines and their order do not change."""
     found = repeated_lines(docs, id_col, text_col, edits, min_words).where("not is_first")
-    drop = store(found.groupBy(F.col(id_col).alias("of")).agg(
-        F.collect_set("line_no").alias("lines_to_drop")), "dropped-lines")
+    drop = sized(store(found.groupBy(F.col(id_col).alias("of")).agg(
+        F.collect_set("line_no").alias("lines_to_drop")), "dropped-lines"), max_rows=200_000)
     joined = docs.withColumn("text to cut", F.col(text_col)).join(
         drop, docs[id_col].eqNullSafe(drop["of"]), "left")
     kept = F.filter(F.split("text to cut", "\n"), lambda line, i: ~F.array_contains("lines_to_drop", i))

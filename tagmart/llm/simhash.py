@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmart.llm.components import connected_components
-from tagmart.llm.tables import Rows, store
+from tagmart.llm.tables import sized, store
 
 BITS = 64
 # Fingerprints per block on average, and values expanded at a time in a block.
@@ -181,8 +181,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     since nothing tells them apart. All columns are kept."""
     groups = store(simhash_groups(docs.where(F.col(id_col).isNotNull()), id_col, text_col,
                                   shingle, max_bits).toDF("doc", "print", "first"), "members")
-    copies = store(groups.where("doc <> first").select("doc").distinct(), "copies")
-    repeated = store(groups.groupBy("doc").count().where("count > 1").select("doc"), "repeated")
+    copies = sized(store(groups.where("doc <> first").select("doc").distinct(), "copies"))
+    repeated = sized(store(groups.groupBy("doc").count().where("count > 1").select("doc"), "repeated"))
     left = docs.join(copies, docs[id_col] == copies["doc"], "left_anti")
     again = left[id_col] == repeated["doc"]
     return left.join(repeated, again, "left_anti").unionByName(

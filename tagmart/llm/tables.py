@@ -1,4 +1,4 @@
-"""Stored intermediate tables and columns that cannot clash."""
+"""Stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -22,21 +22,7 @@ def store(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-class Rows:
-    """A caller's columns under positional names, so that the columns an
-    operator adds meanwhile never clash with them."""
-
-    def __init__(self, df: DataFrame):
-        self.names = df.columns
-        self.df = df.toDF(*[f"in_{i}" for i in range(len(self.names))])
-
-    def name(self, column: str) -> str:
-        return f"in_{self.names.index(column)}"
-
-    def restore(self, df: DataFrame, **added) -> DataFrame:
-        """The caller's columns as they were, then ``added``; an added column
-        replaces a caller's column of the same name (in any letter case)."""
-        taken = {name.lower() for name in added}
-        kept = [F.col(f"in_{i}").alias(name) for i, name in enumerate(self.names)
-                if name.lower() not in taken]
-        return df.select(*kept, *[column.alias(name) for name, column in added.items()])
+def sized(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """``stored``, a narrow table, to be broadcast if it has at most ``max_rows``
+    rows. Larger ones are left to Spark, which then shuffles both sides."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

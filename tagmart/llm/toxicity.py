@@ -50,7 +50,7 @@ for _number, _words in enumerate(FUNCTION_WORDS.values(), 1):
 def word_ids(text: str | None) -> np.ndarray:
     """Buckets of the lower-cased words, then padding for the widest filter."""
     ids = list(map(WORD_IDS.__getitem__, WORD.findall((text or "").lower())))
-    return np.array(ids + [PAD] * max(WIDTHS), np.int64)
+    return np.array(ids + [PAD] * max(WIDTHS), np.int32)
 
 
 def language(ids: np.ndarray) -> int:
@@ -230,7 +230,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         .join(F.broadcast(picked), F.col("doc") == F.col("of")).where("body is not null") \
         .select("doc", "body", "toxic_label").toPandas()
     rows = rows.drop_duplicates("doc").sort_values("doc")
-    return fit(list(rows["body"]), rows["toxic_label"].to_numpy())
+    net = fit(list(rows["body"]), rows["toxic_label"].to_numpy())
+    WORD_IDS.clear()  # the driver scores nothing itself
+    return net
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

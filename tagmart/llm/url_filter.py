@@ -53,7 +53,7 @@ class Splitter:
     frequencies. Unknown letters cost more the longer they run."""
 
     def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+        self.counts, total = counts, sum(counts.values()) + 1
         self.cost = {w: -math.log(n / total) for w, n in counts.items()}
         self.unknown = math.log(total) + 2
         self.longest = max(map(len, counts), default=1)
@@ -66,12 +66,21 @@ class Splitter:
             self.known[name] = self._split(name)
         return self.known[name]
 
-    def _split(self, name: str) -> list[str]:
+    def without_compounds(self) -> Splitter:
+        """The same without names that are made of other known words."""
+        kept = {}
+        for word, n in self.counts.items():
+            parts = self._split(word, whole=False)
+            if len(parts) < 2 or any(len(p) < 3 or p not in self.cost for p in parts):
+                kept[word] = n
+        return Splitter(kept)
+
+    def _split(self, name: str, whole: bool = True) -> list[str]:
         best, start = [0.0], [0]
         for end in range(1, len(name) + 1):
             options = [(best[end - 1] + self.unknown, end - 1)]
             for at in range(max(0, end - self.longest), end):
-                if name[at:end] in self.cost:
+                if name[at:end] in self.cost and (whole or end - at < len(name)):
                     options.append((best[at] + self.cost[name[at:end]], at))
             cost, at = min(options)
             best.append(cost)
@@ -109,10 +118,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
         return counts.orderBy(F.col("n").desc(), *order).limit(max_words).toPandas()
 
     lexicon = top(names.where("length(word) > 1").groupBy("word").agg(F.sum("count").alias("n")), "word")
-    # A name made of commoner words is no word of its own.
     counts = dict(zip(lexicon["word"], lexicon["n"].astype(int)))
     counts |= {w: max(counts.get(w, 0), 1) for w in UNWANTED}
-    split = Splitter(counts)
+    split = Splitter(counts).without_compounds()
 
     def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
