@@ -61,9 +61,14 @@ class Models:
     def fact_tag_daily(self) -> DataFrame:
         return marts.fact_tag_daily(self.stg_questions, self.stg_tags)
 
+    @cached_property
+    def question_attributes(self) -> DataFrame:
+        """The question dimension without group volumes, which cost a shuffle."""
+        return marts.dim_question(self.stg_questions, volumes=False)
+
     @cached_property
     def star(self) -> DataFrame:
-        return marts.star(self.fact_question, self.dim_question)
+        return marts.star(self.fact_question, self.question_attributes)
 
 
 class PublishedModels:

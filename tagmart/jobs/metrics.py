@@ -12,10 +12,12 @@ from tagmart.plans.analyses import DEFAULT_TAGS
 from tagmart.plans.semantic import semantic_layer
 
 
-def layer(spark: SparkSession, source_dir: str) -> SemanticLayer:
-    """The semantic layer over models built from the raw sources."""
+def layer(spark: SparkSession, source_dir: str, volumes: bool = True) -> SemanticLayer:
+    """The semantic layer over models built from the raw sources. Requests that
+    don't use ``question__tag_combination_volume`` are cheaper without ``volumes``."""
     m = Models(spark, source_dir)
-    return semantic_layer(m.fact_question, m.dim_question, m.fact_tag_daily, m.dim_tags)
+    questions = m.dim_question if volumes else m.question_attributes
+    return semantic_layer(m.fact_question, questions, m.fact_tag_daily, m.dim_tags)
 
 
 def published_layer(spark: SparkSession, target: str = "dev",
@@ -34,7 +36,7 @@ def _tag_list(tags: Sequence[str]) -> str:
 def metrics_top_tags(spark: SparkSession, source_dir: str, min_volume: int = 10000,
                      top: int = 10) -> DataFrame:
     """Top tags by tag acceptance rate among tags with a large source volume."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         ["tag_total_questions", "tag_total_answers", "tag_questions_with_accepted_answer",
          "tag_acceptance_rate"],
         group_by=["tag_daily__tag_name", "tag__tag_volume"],
@@ -53,7 +55,7 @@ def metrics_top_combinations(spark: SparkSession, source_dir: str, min_volume: i
 
 
 def _yearly_single_tags(spark, source_dir, metrics, tags):
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         metrics,
         group_by=["question__tags_group", "metric_time__year", "question__tag_count"],
         where=f"question__tag_count = 1 and question__tags_group in ({_tag_list(tags)})",
@@ -86,18 +88,18 @@ OUTCOME_METRICS = ["total_questions", "avg_answers_per_question", "answer_rate",
 
 def metrics_by_tag_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome metrics for each number of tags on a question."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         OUTCOME_METRICS, group_by=["question__tag_count"], order_by=["question__tag_count"])
 
 
 def metrics_by_edit_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome metrics for edited against unedited questions."""
-    return layer(spark, source_dir).query(OUTCOME_METRICS, group_by=["question__has_been_edited"])
+    return layer(spark, source_dir, volumes=False).query(OUTCOME_METRICS, group_by=["question__has_been_edited"])
 
 
 def metrics_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-question engagement averages and rates by edit flag."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         ["total_questions", "avg_answers_per_question", "avg_views_per_question",
          "avg_comments_per_question", "avg_score_per_question", "answer_rate",
          "acceptance_rate"],
@@ -117,14 +119,14 @@ TAG_MEASURES = ["tag_total_questions", "tag_total_answers", "tag_questions_with_
 
 def metrics_question_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every question measure and ratio by month of creation."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         QUESTION_MEASURES + QUESTION_RATIOS, group_by=["metric_time__month"],
         order_by=["metric_time__month"])
 
 
 def metrics_tag_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every daily tag measure and both tag ratios by tag and month."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         TAG_MEASURES + ["tag_acceptance_rate", "tag_question_to_answer_ratio"],
         group_by=["tag_daily__tag_name", "metric_time__month"],
         order_by=["tag_daily__tag_name", "metric_time__month"])
@@ -132,7 +134,7 @@ def metrics_tag_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def metrics_tag_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly tag totals and both tag ratios for every tag."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         ["tag_total_questions", "tag_total_answers", "tag_questions_with_accepted_answer",
          "tag_acceptance_rate", "tag_question_to_answer_ratio"],
         group_by=["tag_daily__tag_name", "metric_time__week"],
@@ -141,7 +143,7 @@ def metrics_tag_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def metrics_questions_quarterly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Questions, answer rate and acceptance rate by quarter of creation."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         ["total_questions", "questions_with_answers", "questions_with_accepted_answer",
          "answer_rate", "acceptance_rate"],
         group_by=["metric_time__quarter"], order_by=["metric_time__quarter"])
@@ -149,21 +151,21 @@ def metrics_questions_quarterly(spark: SparkSession, source_dir: str) -> DataFra
 
 def metrics_daily_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Questions, answers and acceptance rate per creation day."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         ["total_questions", "total_answers", "acceptance_rate"],
         group_by=["metric_time__day"], order_by=["metric_time__day"])
 
 
 def metrics_edited_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly questions and acceptance rate of edited questions only."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         ["total_questions", "acceptance_rate"], group_by=["metric_time__year"],
         where="question__has_been_edited = true", order_by=["metric_time__year"])
 
 
 def metrics_by_edit_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Questions and acceptance by month of last edit."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         ["total_questions", "questions_with_accepted_answer", "acceptance_rate"],
         group_by=["question__last_edit_date__month"],
         order_by=["question__last_edit_date__month"])
@@ -172,14 +174,14 @@ def metrics_by_edit_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def metrics_tag_volume_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tag acceptance by order-of-magnitude band of the site's own tag volume:
     do widely used tags get answers accepted more often?"""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         ["tag_total_questions", "tag_questions_with_accepted_answer", "tag_acceptance_rate"],
         group_by=["tag__tag_volume_band"], order_by=["tag__tag_volume_band"])
 
 
 def metrics_both_facts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly question totals beside monthly tag totals."""
-    return layer(spark, source_dir).query(
+    return layer(spark, source_dir, volumes=False).query(
         ["total_questions", "acceptance_rate", "tag_total_questions", "tag_acceptance_rate"],
         group_by=["metric_time__month"], order_by=["metric_time__month"])
 
@@ -196,5 +198,6 @@ def metric_query(spark: SparkSession, source_dir: str,
     The defaults ask for questions, acceptance and average score by tag count
     and year; pass other names to ask anything the semantic models reach.
     """
-    return layer(spark, source_dir).query(list(metrics), group_by=list(group_by), where=where,
-                                          order_by=list(order_by), limit=limit)
+    volumes = "tag_combination_volume" in " ".join([*group_by, *order_by, where or ""])
+    return layer(spark, source_dir, volumes).query(list(metrics), group_by=list(group_by), where=where,
+                                                   order_by=list(order_by), limit=limit)

@@ -1,4 +1,4 @@
-"""Jobs that return one model built from the raw sources."""
+"""Jobs that build one model from the raw sources, publish it and return its table."""
 
 from __future__ import annotations
 
@@ -6,51 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagmart.jobs.inputs import Models
 from tagmart.plans import marts
+from tagmart.session import storage_root
+from tagmart.sources.publish import publish_model
+
+
+def _published(model: DataFrame, name: str, layer: str) -> DataFrame:
+    """Store ``model`` as a table in its layer's schema and read it from there."""
+    spark = model.sparkSession
+    return spark.table(publish_model(model, name, layer, f"{storage_root(spark)}/warehouse"))
 
 
 def stage_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged questions (every raw row, renamed and derived columns)."""
-    return Models(spark, source_dir).stg_questions
+    return _published(Models(spark, source_dir).stg_questions, "stg_questions", "staging")
 
 
 def stage_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged answers with renamed keys."""
-    return Models(spark, source_dir).stg_answers
+    return _published(Models(spark, source_dir).stg_answers, "stg_answers", "staging")
 
 
 def stage_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged tags with renamed columns, names as delivered."""
-    return Models(spark, source_dir).stg_tags
+    return _published(Models(spark, source_dir).stg_tags, "stg_tags", "staging")
 
 
 def stage_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged users with renamed columns."""
-    return Models(spark, source_dir).stg_users
+    return _published(Models(spark, source_dir).stg_users, "stg_users", "staging")
 
 
 def canonical_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tag-string map: each distinct raw string with its canonical group."""
-    return Models(spark, source_dir).canonical_tags
+    return _published(Models(spark, source_dir).canonical_tags, "canonical_tags", "intermediate")
 
 
 def dim_question(spark: SparkSession, source_dir: str) -> DataFrame:
     """The question dimension with canonical groups and group volumes."""
-    return Models(spark, source_dir).dim_question
+    return _published(Models(spark, source_dir).dim_question, "dim_question", "marts")
 
 
 def fact_question(spark: SparkSession, source_dir: str) -> DataFrame:
     """The narrow question fact."""
-    return Models(spark, source_dir).fact_question
+    return _published(Models(spark, source_dir).fact_question, "fact_question", "marts")
 
 
 def dim_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tag dimension."""
-    return Models(spark, source_dir).dim_tags
+    return _published(Models(spark, source_dir).dim_tags, "dim_tags", "marts")
 
 
 def fact_tag_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily tag fact."""
-    return Models(spark, source_dir).fact_tag_daily
+    return _published(Models(spark, source_dir).fact_tag_daily, "fact_tag_daily", "marts")
 
 
 def canonicalization_impact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_equal_rowcount(spark: SparkSession, source_dir: str) -> DataFrame:
     """The question fact and dimension row counts, when they differ."""
     m = Models(spark, source_dir)
-    return C.check_equal_rowcount(m.fact_question, m.dim_question)
+    return C.check_equal_rowcount(m.fact_question, m.question_attributes)
 
 
 def check_canonical_ordering(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def check_canonical_ordering(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_tag_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tags whose daily total falls below their single-tag question rows."""
     m = Models(spark, source_dir)
-    return C.check_tag_reconciliation(m.dim_question, m.fact_tag_daily)
+    return C.check_tag_reconciliation(m.question_attributes, m.fact_tag_daily)
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

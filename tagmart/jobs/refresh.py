@@ -3,7 +3,7 @@
 Each job seeds stand-in targets from the source rows created before a cutoff,
 stores them, refreshes them from the whole source, and stores the results as
 new snapshots under the session's shared storage folder. State lives in a
-folder named after the source and cutoff, so an interrupted run started again
+folder named after the source, its rows and the cutoff, so an interrupted run started again
 picks up the steps already committed, and a repeated run reads back the same
 stored results instead of refreshing twice.
 """
@@ -32,8 +32,17 @@ DEFAULT_CUTOFF = "2020-01-01 00:00:00"
 STATE_LAYOUT = "snapshots-1"
 
 
-def _state_dir(spark: SparkSession, job: str, source_dir: str, cutoff: str) -> str:
-    key = hashlib.md5(f"{source_dir.rstrip('/')}|{cutoff}|{STATE_LAYOUT}".encode()).hexdigest()[:16]
+def source_version(stg_questions: DataFrame) -> str:
+    """Changes whenever rows are added, removed or changed. It reads no texts:
+    a changed text comes with a later edit or activity time."""
+    columns = [*marts.FACT_QUESTION_COLUMNS, "tags", "last_activity_date", "last_edit_date"]
+    row = stg_questions.select(F.xxhash64(*dict.fromkeys(columns)).cast("decimal(38,0)").alias("h")) \
+        .agg(F.count("*").alias("n"), F.sum("h").alias("total")).first()
+    return f"{row['n']}-{row['total']}"
+
+
+def _state_dir(spark: SparkSession, job: str, source_dir: str, cutoff: str, version: str = "") -> str:
+    key = hashlib.md5(f"{source_dir.rstrip('/')}|{cutoff}|{STATE_LAYOUT}|{version}".encode()).hexdigest()[:16]
     return f"{storage_root(spark)}/{job}/{key}"
 
 
@@ -46,7 +55,7 @@ def lookback_delta(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_C
     """Staged rows a refresh of the question dimension must reprocess, for a
     target holding the questions created before ``cutoff``."""
     stg = Models(spark, source_dir).stg_questions
-    target = marts.dim_question(_before(stg, cutoff))
+    target = marts.dim_question(_before(stg, cutoff), volumes=False)
     return refresh.lookback_delta(stg, target, ["creation_date", "last_edit_date"], lookback_days)
 
 
@@ -106,10 +115,11 @@ def incremental_refresh_all(spark: SparkSession, source_dir: str,
 
     Each model's step stores its refreshed table and then its figures; a step
     whose figures are stored is complete and is not run again, so a restarted
-    run finishes the remaining steps and a repeated run changes nothing.
+    run finishes the remaining steps and a repeated run changes nothing. Steps
+    count as stored only for the same source rows: once rows arrive, all run anew.
     """
     stg = Models(spark, source_dir).stg_questions
-    state = _state_dir(spark, "incremental_refresh_all", source_dir, cutoff)
+    state = _state_dir(spark, "incremental_refresh_all", source_dir, cutoff, source_version(stg))
     figures = []
     for model, build, refresher in REFRESH_ORDER:
         stats = SnapshotTable(spark, f"{state}/{model}_figures")
@@ -140,10 +150,10 @@ def replay_monthly_refresh(spark: SparkSession, source_dir: str,
     Starting from the fact of rows created before ``cutoff`` (a month
     start), each step refreshes the stored fact from the rows created before
     the end of the next month. Every step is stored, and a stopped replay
-    resumes after the last stored step.
+    resumes after the last stored step. Once source rows change, it starts anew.
     """
     stg = Models(spark, source_dir).stg_questions
-    state = _state_dir(spark, "replay_monthly_refresh", source_dir, cutoff)
+    state = _state_dir(spark, "replay_monthly_refresh", source_dir, cutoff, source_version(stg))
     start = dt.datetime.fromisoformat(cutoff)
     newest_micros = stg.agg(F.unix_micros(F.max("creation_date")).alias("m")).first()["m"]
     steps = []

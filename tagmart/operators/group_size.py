@@ -9,52 +9,15 @@ from pyspark.sql import functions as F
 
 from tagmart.operators.joins import null_safe_on
 
-# A group with at least this many rows is spread over several tasks.
-DEFAULT_HOT_ROWS = 1_000_000
-# At most this many groups are treated as hot; the list is broadcast, so its
-# size is bounded by this number whatever the data.
-DEFAULT_MAX_HOT_GROUPS = 1_000
-DEFAULT_SALTS = 64
 
-
-def with_group_size(df: DataFrame, keys: Sequence[str], name: str,
-                    hot_rows: int = DEFAULT_HOT_ROWS,
-                    max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
-                    salts: int = DEFAULT_SALTS,
-                    salt_cols: Sequence[str] | None = None) -> DataFrame:
+def with_group_size(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: rows of ``df`` with the same ``keys`` (NULL is one group).
 
-    Sizes come from a partial (map-side) aggregate joined back, not a window:
-    a window sends a whole group to one task. The join back would still send
-    a hot group's rows to one task, so the largest groups (at most
-    ``max_hot_groups`` with ``hot_rows`` rows or more) are salted: their rows
-    get one of ``salts`` salt values from a hash of the row, and only their
-    size rows are repeated once per salt. Every other group joins on salt 0.
-    The hot list is ordered totally (ties broken by key), so a recomputed
-    task picks the same groups, and the salt is a hash of the row's values
-    in ``salt_cols`` (default: all columns), so a retried task salts every
-    row as before. Name narrow columns there: whatever the hash reads must be
-    scanned, even by queries that do not use it.
+    Sizes come from a partial (map-side) aggregate joined back, not a window: a
+    window sends a whole group to one task, while adaptive execution splits the
+    row side of a join where a group is large.
     """
     keys = list(keys)
     tmp = [f"__gs_key_{i}" for i in range(len(keys))]
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    hot = (sizes.where(F.col(name) >= hot_rows)
-           .orderBy(F.col(name).desc(), *[F.col(k).asc_nulls_first() for k in keys])
-           .limit(max_hot_groups)
-           .select(*[F.col(k).alias(t) for k, t in zip(keys, tmp)], F.lit(True).alias("__hot")))
-    hot = F.broadcast(hot)
-
-    rows = df.join(hot, null_safe_on(df, hot, keys, tmp), "left").drop(*tmp)
-    row_hash = F.xxhash64(*[F.col(c) for c in (salt_cols or df.columns)])
-    rows = rows.withColumn("__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salts)))
-                           .otherwise(F.lit(0)).cast("int")).drop("__hot")
-
-    flagged = sizes.join(hot, null_safe_on(sizes, hot, keys, tmp), "left").drop(*tmp)
-    size_rows = flagged.select(
-        *[F.col(k).alias(t) for k, t in zip(keys, tmp)], name,
-        F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                  .otherwise(F.array(F.lit(0)))).alias("__size_salt"))
-
-    on = null_safe_on(rows, size_rows, keys, tmp) & (rows["__salt"] == size_rows["__size_salt"])
-    return rows.join(size_rows, on, "left").drop(*tmp, "__salt", "__size_salt")
+    sizes = df.groupBy(*[F.col(k).alias(t) for k, t in zip(keys, tmp)]).agg(F.count(F.lit(1)).alias(name))
+    return df.join(sizes, null_safe_on(df, sizes, keys, tmp), "left").drop(*tmp)

@@ -30,9 +30,6 @@ DIM_QUESTION_COLUMNS = (
     "last_activity_date", "last_edit_date", "owner_user_id", "accepted_answer_id",
 )
 
-# Narrow columns that spread a hot group's rows over tasks (a row's version).
-DIM_SALT_COLUMNS = ("question_id", "last_activity_date")
-
 FACT_QUESTION_COLUMNS = (
     "question_id", "creation_date", "accepted_answer_id", "score", "view_count",
     "answer_count", "comment_count", "favorite_count",
@@ -79,11 +76,11 @@ def canonical_tags(stg_questions: DataFrame) -> DataFrame:
     return canonical_rows(raw)
 
 
-def dim_question(stg_questions: DataFrame, **group_size_options) -> DataFrame:
+def dim_question(stg_questions: DataFrame, volumes: bool = True) -> DataFrame:
     """One row per staged row (repeats kept): attributes, canonical group and
     ``tag_combination_volume``, the rows sharing that group (all NULL-group
-    rows form one group). ``group_size_options`` tune how the largest groups
-    are spread (see :func:`with_group_size`)."""
+    rows form one group). Without ``volumes`` that column is left out, and with
+    it a shuffle of all rows by group."""
     tags = F.col("tags")
     group = F.when(tags.isNotNull(), canonical_group(tags))
     rows = stg_questions.select(
@@ -93,9 +90,9 @@ def dim_question(stg_questions: DataFrame, **group_size_options) -> DataFrame:
         F.when(tags.isNotNull(), group_id(group)).alias("tags_group_id"),
         "has_accepted_answer", "creation_date", "last_activity_date",
         "last_edit_date", "owner_user_id", "accepted_answer_id")
-    options = {"salt_cols": DIM_SALT_COLUMNS, **group_size_options}
-    return with_group_size(rows, ["tags_group"], "tag_combination_volume",
-                           **options).select(*DIM_QUESTION_COLUMNS)
+    if not volumes:
+        return rows.select(*[c for c in DIM_QUESTION_COLUMNS if c != "tag_combination_volume"])
+    return with_group_size(rows, ["tags_group"], "tag_combination_volume").select(*DIM_QUESTION_COLUMNS)
 
 
 def fact_question(stg_questions: DataFrame) -> DataFrame:

@@ -96,10 +96,9 @@ def refresh_dim_question(target: DataFrame, stg_questions: DataFrame,
     """
     delta_rows = lookback_delta(stg_questions, target, ["creation_date", "last_edit_date"],
                                 lookback_days)
-    delta = marts.dim_question(delta_rows).drop("tag_combination_volume")
+    delta = marts.dim_question(delta_rows, volumes=False)
     merged = merge_upsert(target.drop("tag_combination_volume"), delta, "question_id")
-    result = with_group_size(merged, ["tags_group"], "tag_combination_volume",
-                             salt_cols=marts.DIM_SALT_COLUMNS) \
+    result = with_group_size(merged, ["tags_group"], "tag_combination_volume") \
         .select(*marts.DIM_QUESTION_COLUMNS)
     return result, delta_rows
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +58,14 @@ def publish_model(df: DataFrame, name: str, layer: str | None, root: str,
     writer = df.write.format("parquet").option("path", path)
     if bucket_by:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = writer.bucketBy(n, *bucket_by).sortBy(*bucket_by)
-    # The catalog entry is external, so dropping it only switches the name
-    # over to the new snapshot; no stored data is removed.
+        # Dealt like the buckets first, each task writes one file per bucket it holds.
+        writer = df.repartition(n, *bucket_by).write.format("parquet").option("path", path) \
+            .bucketBy(n, *bucket_by).sortBy(*bucket_by)
+    # Write under a name of its own first, so a failed write leaves the old
+    # table as it was. Catalog entries are external: dropping the old one only
+    # switches the name over; no stored data is removed.
+    fresh = f"{name}_{uuid.uuid4().hex}"
+    writer.saveAsTable(f"{schema}.{fresh}")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    writer.saveAsTable(f"{schema}.{name}")
+    spark.sql(f"ALTER TABLE {_quote(schema)}.{_quote(fresh)} RENAME TO {qualified}")
     return f"{schema}.{name}"

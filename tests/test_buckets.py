@@ -53,13 +53,12 @@ def test_every_row_kept_once(spark):
     assert sizes == {b: 100 for b in range(1, 11)}
 
 
-def test_group_size_with_hot_groups_salted(spark):
+def test_group_size_with_a_hot_group(spark):
     from tagmart.operators.group_size import with_group_size
     rows = [(i, "hot" if i % 3 else None if i % 5 == 0 else f"g{i % 7}") for i in range(600)]
     df = spark.createDataFrame(rows, "id long, grp string")
-    plain = {r.id: r.n for r in with_group_size(df, ["grp"], "n", hot_rows=10**9).collect()}
-    salted = {r.id: r.n for r in with_group_size(df, ["grp"], "n", hot_rows=50, salts=7).collect()}
-    assert plain == salted and len(salted) == 600
+    plain = {r.id: r.n for r in with_group_size(df, ["grp"], "n").collect()}
+    assert len(plain) == 600
     counts = {}
     for _, g in rows:
         counts[g] = counts.get(g, 0) + 1

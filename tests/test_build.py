@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from tagmart.jobs import analyses, build, models
 from tagmart.sources.publish import schema_name
 from tests.conftest import source_dir
@@ -94,3 +96,24 @@ def test_published_question_tables_join_without_a_shuffle(spark):
         assert star.count() == Models(spark, source_dir("sf0.001")).star.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_model_jobs_publish_their_tables(spark):
+    from tagmart.jobs import models
+    src = source_dir("sf0.001")
+    for job, table in ((models.stage_tags, "analytics_staging.stg_tags"),
+                       (models.canonical_tags, "analytics_intermediate.canonical_tags"),
+                       (models.fact_tag_daily, "analytics_marts.fact_tag_daily")):
+        assert job(spark, src).count() == spark.table(table).count() > 0
+
+
+def test_failed_write_leaves_the_published_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tagmart.sources.publish import publish_model
+    good = spark.range(10)
+    name = publish_model(good, "kept", "marts", str(tmp_path), bucket_by=["id"], buckets=2)
+    with pytest.raises(Exception):
+        publish_model(good.select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), "kept", "marts", str(tmp_path))
+    assert spark.table(name).count() == 10
+    assert len(spark.table(name).inputFiles()) <= 2

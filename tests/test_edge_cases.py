@@ -86,12 +86,11 @@ def test_canonicalization_impact(spark, stg):
     assert r.questions_regrouped == 5
 
 
-def test_dim_question_with_hot_groups_salted_matches_sql(spark):
+def test_dim_question_matches_sql(spark):
     from tagmart.jobs.inputs import Models
     from tagmart.jobs.sql import statement
     from tests.compare import assert_same_rows, duck_frame
     from tests.conftest import source_dir
     src = source_dir("sf0.01")
-    # Groups of 20 rows or more count as hot here, so the hot tag is salted.
-    salted = marts.dim_question(Models(spark, src).stg_questions, hot_rows=20, salts=5)
-    assert_same_rows(salted.toPandas(), duck_frame(statement("dim_question"), src))
+    dim = marts.dim_question(Models(spark, src).stg_questions)
+    assert_same_rows(dim.toPandas(), duck_frame(statement("dim_question"), src))

@@ -3,6 +3,7 @@ rows, and literal bounds pushed down to the scans."""
 
 import pytest
 
+from tagmart.jobs.inputs import Models
 from tests.conftest import source_dir
 from tests.jobs_index import all_jobs
 
@@ -35,7 +36,7 @@ def test_year_bound_reaches_the_scan(spark):
 
 
 def test_scans_read_only_needed_columns(spark):
-    plan = physical(all_jobs()["fact_tag_daily"](spark, source_dir("sf0.01")))
+    plan = physical(Models(spark, source_dir("sf0.01")).fact_tag_daily)
     scans = [line for line in plan.splitlines() if "posts_questions" in line and "ReadSchema" in line]
     assert scans and all("body" not in s and "title" not in s for s in scans)
 
@@ -50,3 +51,8 @@ def test_queries_without_lengths_skip_the_body(spark, name):
     scans = [line for line in plan.splitlines() if "posts_questions.parquet" in line]
     assert scans
     assert not any(re.search(r"ReadSchema: struct<[^>]*\bbody:", s) for s in scans), name
+
+
+def test_questions_are_scanned_only_as_often_as_needed(spark):
+    assert physical(all_jobs()["yoy_answer_ratio"](spark, source_dir("sf0.01"))).count("ReadSchema") == 2
+    assert physical(Models(spark, source_dir("sf0.01")).dim_question).count("ReadSchema") == 2

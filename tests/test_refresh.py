@@ -88,3 +88,18 @@ def test_replay_converges_to_rebuild(spark):
     else:
         assert final.select("question_id").distinct().count() == \
             stg.select("question_id").distinct().count()
+
+
+def test_scheduled_refreshes_take_in_rows_that_arrive_later(spark, tmp_path):
+    source = spark.read.parquet(f"{source_dir('sf0.001')}/posts_questions.parquet")
+    folder, late = str(tmp_path), F.col("creation_date") >= "2022-06-01"
+    source.where(~late).write.parquet(f"{folder}/posts_questions.parquet")
+    first = refresh_jobs.replay_monthly_refresh(spark, folder).count()
+    before = {r.model_name: r.rows_after for r in refresh_jobs.incremental_refresh_all(spark, folder).collect()}
+    source.where(late).write.mode("append").parquet(f"{folder}/posts_questions.parquet")
+    added = source.where(late).count()
+    assert added > 0
+    assert refresh_jobs.replay_monthly_refresh(spark, folder).count() > first
+    after = {r.model_name: r.rows_after for r in refresh_jobs.incremental_refresh_all(spark, folder).collect()}
+    again = {r.model_name: r.rows_after for r in refresh_jobs.incremental_refresh_all(spark, folder).collect()}
+    assert after == again and after["fact_question"] > before["fact_question"]
