@@ -84,6 +84,18 @@ def segment_keys(w: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def telling_words(w: Column, common: Column, edits: int) -> Column:
+    """The first ``edits`` + 1 different words of a line, those that ``common``
+    lacks before all others.
+
+    An edit takes at most one word from a line. So lines within ``edits`` that
+    share a word at all also share one of these, if ``common`` is the same for
+    both. Variants of one line, each changed in its own way, seldom do.
+    """
+    own = F.array_sort(F.array_except(w, common))
+    return F.slice(F.concat(own, F.array_sort(F.array_intersect(w, common))), 1, edits + 1)
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     # The outer form keeps Spark from splitting each text twice, to filter empty ones.
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode_outer(F.split(text_col, "\n")).alias("at", "text"))
@@ -134,15 +146,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.least("line", "common").alias("a"), F.greatest("line", "common").alias("b"))), "near-lines")
     groups = store(connected_components(stars), "line-groups")
     # Lines that a common line has joined need no more comparing with each other.
-    grouped = shared.join(groups.withColumnRenamed("node", "line"), "line", "left") \
-        .select("key", "line", "own", F.coalesce("component", "line").alias("part"))
-    split = grouped.withColumn("low", F.min("part").over(by_key)).withColumn("high", F.max("part").over(by_key)) \
-        .where("low <> high").drop("low", "high")
-    split = store(split, "split-segments")
-    rest = split.where("own").select("key", F.col("line").alias("x"), F.col("part").alias("x_part")) \
-        .join(split.select("key", F.col("line").alias("y"), F.col("part").alias("y_part")), "key") \
-        .where("x_part <> y_part") \
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).join(stars, ["a", "b"], "left_anti")
+    part = F.coalesce("component", "line")
+    grouped = shared.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("part", part)
+    main = F.max(F.when(F.col("line") == F.col("common"), F.col("part"))).over(by_key)
+    split = grouped.withColumn("main", main).withColumn("low", F.min("part").over(by_key)) \
+        .withColumn("high", F.max("part").over(by_key)).where("low <> high").drop("low", "high", "component")
+    marked = split.join(texts, "line").join(texts.toDF("common", "common_w"), "common")
+    split = store(marked.select("key", "line", "own", "part", "main",
+                                F.explode(telling_words(F.col("w"), F.col("common_w"), edits)).alias("mark")),
+                  "split-segments")
+    # Of two lines in different parts, one at least is outside the common line's.
+    apart = split.where("part <> main").select("key", "mark", *[F.col(c).alias(f"x_{c}") for c in ("line", "own", "part")])
+    rest = apart.join(split, ["key", "mark"]).where("x_part <> part and (own or x_own)") \
+        .select(F.least("x_line", "line").alias("a"), F.greatest("x_line", "line").alias("b")) \
+        .join(stars, ["a", "b"], "left_anti")
     groups = connected_components(stars.unionByName(verified(rest)))
 
     classes = lines.select("line", "n", "first").join(groups.withColumnRenamed("node", "line"), "line", "left") \
