@@ -9,7 +9,7 @@ with a banded, bit-parallel edit distance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmart.llm.components import connected_components
@@ -96,12 +96,21 @@ def telling_words(w: Column, common: Column, edits: int) -> Column:
     return F.slice(F.concat(own, F.array_sort(F.array_intersect(w, common))), 1, edits + 1)
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc, at, text, raw) for every line; ``raw`` is a hash of its text."""
+    plain = F.col(text_col)
+    for space in "\t\x0b\f\r":
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
     # The outer form keeps Spark from splitting each text twice, to filter empty ones.
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode_outer(F.split(text_col, "\n")).alias("at", "text"))
-    cut = lines.select("doc", "at", F.array_remove(F.split("text", r"\s+"), "").alias("words"))
-    return cut.where(F.size("words") >= min_words).select(
-        "doc", "at", F.transform("words", lambda x: F.xxhash64(x)).alias("w")) \
+    return docs.select(F.col(id_col).alias("doc"), F.posexplode_outer(F.split(plain, "\n")).alias("at", "text")) \
+        .withColumn("raw", F.xxhash64("text"))
+
+
+def _with_words(lines: DataFrame, min_words: int) -> DataFrame:
+    """Replace ``text`` by ``w``, the hashes of its words, and ``line``, theirs
+    together; lines under ``min_words`` words go."""
+    cut = lines.withColumn("words", F.array_remove(F.split("text", " "), "")).where(F.size("words") >= min_words)
+    return cut.withColumn("w", F.transform("words", lambda x: F.xxhash64(x))).drop("text", "words") \
         .withColumn("line", F.xxhash64("w"))
 
 
@@ -119,22 +128,24 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     have no lines. Other columns are not read.
     """
     min_words = max(min_words, edits + 1)  # each segment needs a word
-    places = store(_lines(docs, id_col, text_col, min_words)
-                   .select("doc", "at", "line", segment_keys(F.col("w"), edits).alias("keys")), "lines")
+    places = store(_with_words(_lines(docs, id_col, text_col), min_words)
+                   .select("doc", "at", "raw", "line", segment_keys(F.col("w"), edits).alias("keys")), "lines")
     place = F.struct(F.col("doc").isNull().alias("no_id"), "doc", "at")
     lines = store(places.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first"),
-                                             F.first("keys").alias("keys")), "distinct-lines")
+                                             F.first("raw").alias("raw"), F.first("keys").alias("keys")),
+                  "distinct-lines")
 
     met = lines.select("line", "n", F.inline("keys"))
-    by_key = Window.partitionBy("key")
+    keys = sized(store(met.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"),
+                                              F.max("own").alias("any_own"))
+                       .where("any_own and low <> high").select("key"), "shared-keys"))
+    shared = store(met.join(keys, "key"), "met-segments")
     # The commonest line of a segment is most likely the original of the others.
-    common = F.max(F.when(F.col("own"), F.struct("n", "line"))).over(by_key)["line"]
-    shared = store(met.withColumn("common", common).withColumn("least", F.min("line").over(by_key))
-                   .withColumn("most", F.max("line").over(by_key))
-                   .where("common is not null and least <> most")
-                   .select("key", "line", "own", "common"), "shared-segments")
-    asked = sized(store(shared.select("line").distinct(), "asked-lines"))
-    texts = store(_lines(docs, id_col, text_col, min_words).join(asked, "line", "left_semi")
+    common = shared.where("own").groupBy("key").agg(F.max(F.struct("n", "line"))["line"].alias("common"))
+    shared = store(shared.join(common, "key").select("key", "line", "own", "common"), "shared-segments")
+    asked = sized(store(lines.select("line", "raw").join(shared.select("line").distinct(), "line").select("raw"),
+                        "asked-lines"))
+    texts = store(_with_words(_lines(docs, id_col, text_col).join(asked, "raw", "left_semi"), min_words)
                   .groupBy("line").agg(F.first("w").alias("w")), "line-words")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -148,9 +159,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Lines that a common line has joined need no more comparing with each other.
     part = F.coalesce("component", "line")
     grouped = shared.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("part", part)
-    main = F.max(F.when(F.col("line") == F.col("common"), F.col("part"))).over(by_key)
-    split = grouped.withColumn("main", main).withColumn("low", F.min("part").over(by_key)) \
-        .withColumn("high", F.max("part").over(by_key)).where("low <> high").drop("low", "high", "component")
+    parts = grouped.groupBy("key").agg(F.max(F.when(F.col("line") == F.col("common"), F.col("part"))).alias("main"),
+                                       F.min("part").alias("low"), F.max("part").alias("high"))
+    split = grouped.join(parts.where("low <> high").select("key", "main"), "key")
     marked = split.join(texts, "line").join(texts.toDF("common", "common_w"), "common")
     split = store(marked.select("key", "line", "own", "part", "main",
                                 F.explode(telling_words(F.col("w"), F.col("common_w"), edits)).alias("mark")),
