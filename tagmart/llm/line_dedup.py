@@ -109,7 +109,9 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _with_words(lines: DataFrame, min_words: int) -> DataFrame:
     """Replace ``text`` by ``w``, the hashes of its words, and ``line``, theirs
     together; lines under ``min_words`` words go."""
-    cut = lines.withColumn("words", F.array_remove(F.split("text", " "), "")).where(F.size("words") >= min_words)
+    # Too few bytes for so many words: not worth splitting.
+    cut = lines.where(F.octet_length("text") >= 2 * min_words - 1) \
+        .withColumn("words", F.array_remove(F.split("text", " "), "")).where(F.size("words") >= min_words)
     return cut.withColumn("w", F.transform("words", lambda x: F.xxhash64(x))).drop("text", "words") \
         .withColumn("line", F.xxhash64("w"))
 
@@ -130,28 +132,27 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     min_words = max(min_words, edits + 1)  # each segment needs a word
     places = store(_with_words(_lines(docs, id_col, text_col), min_words)
                    .select("doc", "at", "raw", "line", segment_keys(F.col("w"), edits).alias("keys")), "lines")
-    place = F.struct(F.col("doc").isNull().alias("no_id"), "doc", "at")
-    lines = store(places.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first"),
-                                             F.first("raw").alias("raw"), F.first("keys").alias("keys")),
-                  "distinct-lines")
-
-    met = lines.select("line", "n", F.inline("keys"))
+    # All lines that repeat exactly, and the segments that different lines share.
+    copied = places.groupBy("line").count().where("count > 1").select("line")
+    met = places.select("line", "raw", F.inline("keys"))
     keys = sized(store(met.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"),
                                               F.max("own").alias("any_own"))
                        .where("any_own and low <> high").select("key"), "shared-keys"))
-    shared = store(met.join(keys, "key"), "met-segments")
+    shared = store(met.join(keys, "key").groupBy("key", "line").agg(
+        F.count("*").alias("n"), F.max("own").alias("own"), F.min("raw").alias("raw")), "met-segments")
     # The commonest line of a segment is most likely the original of the others.
     common = shared.where("own").groupBy("key").agg(F.max(F.struct("n", "line"))["line"].alias("common"))
+    asked = sized(store(shared.select("raw").distinct(), "asked-lines"))
     shared = store(shared.join(common, "key").select("key", "line", "own", "common"), "shared-segments")
-    asked = sized(store(lines.select("line", "raw").join(shared.select("line").distinct(), "line").select("raw"),
-                        "asked-lines"))
     texts = store(_with_words(_lines(docs, id_col, text_col).join(asked, "raw", "left_semi"), min_words)
                   .groupBy("line").agg(F.first("w").alias("w")), "line-words")
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.distinct().join(texts.toDF("a", "a_words"), "a").join(texts.toDF("b", "b_words"), "b")
-        near = within_edits(F.col("a_words"), F.col("b_words"), edits)
-        return both.where(F.abs(F.size("a_words") - F.size("b_words")) <= edits).where(near).select("a", "b")
+        # An edit takes at most one word, so most other pairs need no distance.
+        alike = (F.abs(F.size("a_words") - F.size("b_words")) <= edits) \
+            & (F.size(F.array_except("a_words", "b_words")) <= edits)
+        return both.where(alike & within_edits(F.col("a_words"), F.col("b_words"), edits)).select(*pairs.columns)
 
     stars = store(verified(shared.where("line <> common").select(
         F.least("line", "common").alias("a"), F.greatest("line", "common").alias("b"))), "near-lines")
@@ -169,16 +170,23 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Of two lines in different parts, one at least is outside the common line's.
     apart = split.where("part <> main").select("key", "mark", *[F.col(c).alias(f"x_{c}") for c in ("line", "own", "part")])
     rest = apart.join(split, ["key", "mark"]).where("x_part <> part and (own or x_own)") \
-        .select(F.least("x_line", "line").alias("a"), F.greatest("x_line", "line").alias("b")) \
+        .select(F.least("x_line", "line").alias("a"), F.greatest("x_line", "line").alias("b"),
+                F.least("x_part", "part").alias("a_part"), F.greatest("x_part", "part").alias("b_part")) \
         .join(stars, ["a", "b"], "left_anti")
-    groups = connected_components(stars.unionByName(verified(rest)))
-
-    classes = lines.select("line", "n", "first").join(groups.withColumnRenamed("node", "line"), "line", "left") \
-        .withColumn("class_id", F.coalesce("component", "line"))
-    totals = classes.groupBy("class_id").agg(F.sum("n").alias("n_lines"), F.min("first").alias("first")) \
-        .where("n_lines > 1")
-    members = sized(store(classes.select("line", "class_id").join(totals, "class_id"), "line-classes"), max_rows=200_000)
-    return places.select("doc", "at", "line").join(members, "line").select(
+    links = verified(rest).select(F.col("a_part").alias("a"), F.col("b_part").alias("b"))
+    joined = store(connected_components(links).toDF("part", "whole"), "joined-groups")
+
+    # All lines of any class: near ones, exact copies, and single lines joined last.
+    near = groups.toDF("line", "part")
+    alone = copied.union(joined.select("part")).distinct().join(near, "line", "left_anti")
+    members = near.unionByName(alone.withColumn("part", F.col("line"))).join(sized(joined), "part", "left") \
+        .select("line", F.coalesce("whole", "part").alias("class_id"))
+    found = store(places.select("doc", "at", "line").join(sized(store(members, "line-classes")), "line").drop("line"),
+                  "repeated-places")
+    place = F.struct(F.col("doc").isNull().alias("no_id"), "doc", "at")  # NULL ids come last
+    classes = sized(store(found.groupBy("class_id").agg(F.count("*").alias("n_lines"), F.min(place).alias("first")),
+                          "classes"))
+    return found.join(classes, "class_id").select(
         F.col("doc").alias(id_col), F.col("at").alias("line_no"), "class_id",
         F.col("first")["doc"].alias("first_id"), F.col("first")["at"].alias("first_line_no"), "n_lines",
         (F.col("doc").eqNullSafe(F.col("first")["doc"]) & (F.col("at") == F.col("first")["at"])).alias("is_first"))
