@@ -150,6 +150,13 @@ def cut(order: RoundRobin, length: int, queue: np.ndarray, begin: np.ndarray,
         {"doc": "first", "start": "first", "at": "first", "length": "sum"})
 
 
+def few_rows(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that a worker holds fewer results at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch[at:at + rows].reset_index(drop=True)
+
+
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
          text_col: str = "text", source_col: str = "source", length: int = 2048,
          chunk: int = 256, weights: dict[str, float] | None = None) -> DataFrame:
@@ -170,7 +177,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, part = encoder(tokenizer_path, end_id), TaskContext.get().partitionId()
         used: dict[str, int] = {}
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [coder.encode(text) for text in batch["text"]]
             begin = []
             for source, x in zip(batch["source"], ids):
@@ -196,9 +203,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kind = encoder(tokenizer_path, end_id).kind
         order = RoundRobin(queues["size"].tolist(), length, chunk, wanted)
-        for batch in batches:
-            if batch.empty:
-                continue
+        for batch in few_rows(batches):
             pieces = cut(order, length, batch["source"].map(number).to_numpy(np.int64),
                          (batch["begin"] + batch["before"]).to_numpy(np.int64),
                          batch["size"].to_numpy(np.int64))

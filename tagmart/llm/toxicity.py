@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -202,12 +203,14 @@ def scorer(net: Network):
     table, net = net.table(), Network(np.zeros(0), np.zeros(0), net.bias, net.weights, net.offset, net.cut)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        found = []
-        for text in texts:
-            ids = word_ids(text)
-            found.append(net.logit(ids, table) - net.cut[language(ids)])
-        return pd.Series(1 / (1 + np.exp(-np.clip(found, -500, 500))), dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            found = []
+            for text in texts:
+                ids = word_ids(text)
+                found.append(net.logit(ids, table) - net.cut[language(ids)])
+            yield pd.Series(1 / (1 + np.exp(-np.clip(found, -500, 500))), dtype="float64")
+        WORD_IDS.clear()  # Spark keeps the worker for later jobs, which need the memory
 
     return score
 
