@@ -124,14 +124,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the class's first line (``first_id``, ``first_line_no``), ``n_lines`` of the
     class and ``is_first``. Lines are in one class if a chain of lines within
     ``edits`` changed words connects them. Lines under ``min_words`` words are
-    left alone: short ones repeat by chance. White space within a line does not
+    alike only if all their words are: a short line with changed words is another
+    line. Lines without words do not count. White space within a line does not
     matter. First means the smallest id, then the first line; NULL ids come
     last and count as one document, as do rows that repeat an id. NULL texts
     have no lines. Other columns are not read.
     """
     min_words = max(min_words, edits + 1)  # each segment needs a word
-    places = store(_with_words(_lines(docs, id_col, text_col), min_words)
-                   .select("doc", "at", "raw", "line", segment_keys(F.col("w"), edits).alias("keys")), "lines")
+    keys = F.when(F.size("w") >= min_words, segment_keys(F.col("w"), edits))
+    places = store(_with_words(_lines(docs, id_col, text_col), 1)
+                   .select("doc", "at", "raw", "line", keys.alias("keys")), "lines")
     # All lines that repeat exactly, and the segments that different lines share.
     copied = places.groupBy("line").count().where("count > 1").select("line")
     met = places.select("line", "raw", F.inline("keys"))
