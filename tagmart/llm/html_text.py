@@ -1,7 +1,7 @@
 """Main text of web pages, from the place where their host keeps it.
 
-Every page votes for the container that holds most of its running text. The
-votes are counted per host over the containers' generalised paths (tags and
+Every page votes for the innermost container that holds its headline and nearly
+all of its running text. The votes are counted per host over the containers' generalised paths (tags and
 classes, without numbers), and each page is then read again at the path that won.
 """
 
@@ -34,18 +34,23 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "sponsor", "sponsored", "subscribe", "widget"}
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(path of containers, text, characters inside links) of each text block
-    outside menus, adverts and the like, in page order."""
+# Share of a page's running text that its container must hold.
+NEARLY_ALL = 0.95
+
+
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
+    """(path of containers, text, characters inside links, whether it is a
+    headline) of each text block outside menus, adverts and the like, in page
+    order."""
     found: list = []
     path: list[tuple[str, bool]] = []  # (tag and classes, whether to skip it)
     parts: list[str] = []
-    state = {"links": 0, "in_link": False}
+    state = {"links": 0, "in_link": False, "headline": False}
 
     def flush() -> None:
         text = " ".join(markup.unescape("".join(parts)).split())
         if text and not (path and path[-1][1]):
-            found.append((tuple(step for step, _ in path), text, state["links"]))
+            found.append((tuple(step for step, _ in path), text, state["links"], state["headline"]))
         parts.clear()
         state["links"] = 0
 
@@ -62,6 +67,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             state["in_link"] = not closing
         elif tag in BLOCKS:
             flush()
+            state["headline"] = tag == "h1" and not closing
             if tag not in CONTAINERS:
                 continue
             if closing:
@@ -82,26 +88,32 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 
 def best_container(found: list) -> tuple[str, float]:
-    """Path of the container with most text outside links. A block counts for
-    the container around it, and half for the next one out."""
-    scores: dict[str, float] = defaultdict(float)
-    for path, text, links in found:
-        weight = max(0, len(text) - 2 * links)
-        scores["/".join(path)] += weight
-        if path:
-            scores["/".join(path[:-1])] += weight / 2
-    return max(scores.items(), key=lambda x: (x[1], len(x[0]), x[0]), default=("", 0.0))
+    """Path of the innermost container that holds the headlines and nearly all
+    text outside links, and how much that is."""
+    weights: dict[tuple[str, ...], float] = defaultdict(float)
+    headlines: dict[tuple[str, ...], int] = defaultdict(int)
+    for path, text, links, headline in found:
+        for depth in range(len(path) + 1):
+            weights[path[:depth]] += max(0, len(text) - 2 * links)
+            headlines[path[:depth]] += headline
+    holding = [path for path, weight in weights.items()
+               if 0 < weight >= NEARLY_ALL * weights[()] and headlines[path] == headlines[()]]
+    best = max(holding, key=lambda path: (len(path), weights[path], path), default=())
+    return "/".join(best), weights[best]
 
 
 def text_at(page: str, path: str | None) -> str:
-    """Blocks under ``path``, joined by empty lines; if the page has none there,
-    those under its own best container."""
+    """Blocks under ``path``, joined by empty lines. If the page has none there,
+    or keeps its text in a wider container around it, those under its own best
+    container."""
     found = blocks(page)
+    own = best_container(found)[0]
 
     def under(place: str) -> list[str]:
-        return [text for steps, text, _ in found if ("/".join(steps) + "/").startswith(place + "/") or not place]
+        return [text for steps, text, *_ in found if ("/".join(steps) + "/").startswith(place + "/") or not place]
 
-    return "\n\n".join((under(path) if path is not None else []) or under(best_container(found)[0]))
+    wider = path is None or not own or path.startswith(own + "/")
+    return "\n\n".join(([] if wider else under(path)) or under(own))
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", id_col: str = "page_id") -> DataFrame:
