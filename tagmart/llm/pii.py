@@ -1,7 +1,7 @@
 """Personal data in documents: known forms, and identifiers found by context.
 
-E-mail and IP addresses, card and phone numbers have known forms. The addresses
-and card numbers found so are seeds. The word before a seed makes a pattern; a
+E-mail and IP addresses, card and phone numbers have known forms. Those found
+are seeds. The word before a seed makes a pattern; a
 pattern that mostly introduces trusted instances is trusted, and what trusted
 patterns introduce is trusted in turn. Spark scores the graph of patterns and
 instances in a few rounds, and instances of no known form that score high enough
@@ -59,12 +59,13 @@ def trusted_instances(seen: DataFrame, rounds: int = 3, trust: float = 0.8, min_
 
     ``seen`` has the distinct pattern, instance and seed (boolean). In each
     round a pattern scores the mean of its instances, and counts only with
-    ``min_seeds`` different seeds; an instance scores its best pattern.
+    ``min_seeds`` different instances that are seeds or score ``trust`` by then;
+    an instance scores its best pattern.
     """
     graph = store(seen, "pattern-graph").withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
         patterns = graph.groupBy("pattern").agg(
-            F.avg("score").alias("pattern_score"), F.sum(F.col("seed").cast("long")).alias("seeds")) \
+            F.avg("score").alias("pattern_score"), F.sum((F.col("score") >= trust).cast("long")).alias("seeds")) \
             .where(F.col("seeds") >= min_seeds)
         scored = graph.join(patterns, "pattern")
         best = scored.groupBy("instance").agg(F.max("pattern_score").alias("best"))
@@ -83,19 +84,31 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated rows and missing ids do no harm. Other columns are not read.
     """
     text = F.coalesce(text_col, F.lit(""))
-    coded = F.transform(matches(text, CODED), lambda s: F.struct(
-        s["start"].alias("start"), F.regexp_extract(F.lower(s["before"]), r"(\S+)\s*$", 1).alias("pattern"),
-        F.regexp_extract(s["value"], r"^[^\p{L}\p{N}+]*(.*?)[^\p{L}\p{N}]*$", 1).alias("value")))
-    found = store(docs.select(
-        F.col(id_col).alias("doc"), F.md5(text).alias("key"), coded.alias("coded"),
-        *[listed(kind, spans).alias(kind) for kind, spans in known_forms(text).items()]), "known-forms")
+    forms = known_forms(text)
+    spans = docs.select(F.col(id_col).alias("doc"), F.md5(text).alias("key"), matches(text, CODED).alias("coded"),
+                        *[found.alias(kind) for kind, found in forms.items()])
+    base = F.concat(*forms)
+    # Brackets and quotes may stand between a word and what it introduces.
+    known = F.transform(base, lambda s: F.struct(
+        F.regexp_extract(F.lower(s["before"]), r"(\S*\p{L}\S*)\s*[^\s\p{L}\p{N}]*$", 1).alias("pattern"),
+        F.xxhash64(s["value"]).alias("instance")))
+    coded = F.transform(
+        F.filter("coded", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))),
+        lambda s: F.struct(
+            s["start"].alias("start"), F.regexp_extract(F.lower(s["before"]), r"(\S+)\s*$", 1).alias("pattern"),
+            F.regexp_extract(s["value"], r"^[^\p{L}\p{N}+]*(.*?)[^\p{L}\p{N}]*$", 1).alias("value")))
+    found = store(spans.withColumn("base", base).select(
+        "doc", "key", coded.alias("coded"), known.alias("known"),
+        *[listed(kind, F.col(kind)).alias(kind) for kind in forms]), "known-forms")
 
     # A word before an identifier only says something if it is a word itself.
-    words = found.select("key", F.inline("coded")).where(F.col("pattern").rlike(r"\p{L}") & (F.length("value") >= 5))
-    seed = F.col("value").rlike(f"^(?:{EMAIL}|{IP}|[0-9]{{16,19}})$")
-    places = words.select("key", "start", "pattern", F.xxhash64("value").alias("instance"), seed.alias("seed"),
-                          F.char_length("value").alias("size"))
-    trusted = store(trusted_instances(places.select("pattern", "instance", "seed").distinct()), "trusted")
+    worded = F.col("pattern").rlike(r"\p{L}")
+    places = found.select("key", F.inline("coded")).where(worded & (F.length("value") >= 5)).select(
+        "key", "start", "pattern", F.xxhash64("value").alias("instance"), F.char_length("value").alias("size"))
+    seeds = found.select(F.inline("known")).where(worded).withColumn("seed", F.lit(True))
+    graph = places.select("pattern", "instance", F.lit(False).alias("seed")).union(seeds) \
+        .groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
+    trusted = store(trusted_instances(graph), "trusted")
     extra = places.join(trusted, ["pattern", "instance"]).select("key", "start", "size").distinct().groupBy("key") \
         .agg(F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end")))).alias("more"))
     more = listed("other", F.coalesce("more", F.array().cast("array<struct<start:bigint,end:bigint>>")))
