@@ -2,8 +2,8 @@
 
 A credential in use is known to one owner. An example from a manual is pasted
 by many. So the scan hashes every candidate, counts over the whole corpus in
-how many repositories and by how many owners it appears, and reports candidates
-without a known form only where a single repository has them.
+how many repositories and by how many owners it appears in texts of their own,
+and reports candidates without a known form unless many have them.
 """
 
 from __future__ import annotations
@@ -33,14 +33,15 @@ def known_forms(text: Column) -> dict[str, Column]:
 
 
 def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-            owner_col: str | None = None, example_sources: int = 2) -> DataFrame:
+            owner_col: str | None = None, example_sources: int = 5) -> DataFrame:
     """One row per row of ``docs``: its id, arrays ``assign``, ``access``,
     ``hex`` and ``mixed`` of (start, label), and how many of its candidates are
     owner-specific (``n_live``) or examples (``n_example``).
 
     A value is an example once ``example_sources`` repositories (``source_col``)
     or as many owners in different repositories have it; ``owner_col`` defaults
-    to the repository. Mixed words are reported unless they are examples or
+    to the repository. A text copied as a whole counts for one of its places
+    only, since its copies say nothing about who else uses the value. Mixed words are reported unless they are examples or
     overlap a known form. NULL texts are empty, NULL sources are one source.
     Equal texts have equal spans. Other columns are not read.
     """
@@ -60,8 +61,12 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     every = F.concat(candidates("assign", lambda s: F.regexp_extract(s["value"], ASSIGN, 1)),
                      *[candidates(kind, lambda s: s["value"]) for kind in ("access", "hex", "mixed")])
     seen = spans.select("key", "source", "owner", F.inline(every))
+    # Any one place of a text will do, but not always the first by name: texts
+    # that share that one would seem to come from it alone.
+    place = F.struct(F.xxhash64("key", "source", "owner").alias("draw"), "source", "owner")
+    once = seen.groupBy("secret", "key").agg(F.min(place).alias("place")).select("secret", "place.source", "place.owner")
     # First one row per value, repository and owner: a value pasted everywhere is no hot group.
-    owned = seen.select("secret", "source", "owner").distinct().groupBy("secret", "source") \
+    owned = once.distinct().groupBy("secret", "source") \
         .agg(F.count("*").alias("owners"))
     known = owned.groupBy("secret").agg(F.count("*").alias("sources"), F.sum("owners").alias("owners"))
     example = (F.col("sources") >= example_sources) | ((F.col("sources") > 1) & (F.col("owners") >= example_sources))
