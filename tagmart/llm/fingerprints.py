@@ -1,9 +1,10 @@
 """Document fingerprints that compare texts of very unequal length.
 
 Every word shingle is hashed, and all hashes below a fixed fraction of the hash
-range are kept. The sketch grows with the text, so the share of a short text
-inside a long one can be estimated, and the sketch of two joined texts is the
-union of theirs.
+range are kept: the whole range by default, since a text of a few words has too
+few shingles to leave any out. The sketch grows with the text, so the share of a
+short text inside a long one can be told, and the sketch of two joined texts is
+the union of theirs.
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ from pyspark.sql import functions as F
 from tagmart.llm.text import hashed, slices, words
 
 
-def with_fingerprint(df: DataFrame, text_col: str, name: str, shingle: int = 5, scale: int = 8) -> DataFrame:
+def with_fingerprint(df: DataFrame, text_col: str, name: str, shingle: int = 5, scale: int = 1) -> DataFrame:
     """Add ``name``: the sorted hashes (longs) of the text's word shingles that
     lie in the lowest 1/``scale`` of the range. Fewer words than a shingle make
     one shingle. A text whose hashes all lie higher keeps its lowest, so only a
     text without words (or NULL) has an empty fingerprint."""
-    limit = -(1 << 63) + (1 << 64) // scale
+    limit = (1 << 64) // scale - (1 << 63) - 1
     w = F.col(f"{name} words")
     grams = F.when(F.size(w) >= shingle, slices(w, shingle, F.xxhash64)) \
         .when(F.size(w) > 0, F.array(F.xxhash64(w)))
-    low = F.filter(f"{name} grams", lambda h: h < limit)
+    low = F.filter(f"{name} grams", lambda h: h <= limit)
     return df.withColumn(f"{name} words", hashed(words(F.col(text_col)))) \
         .withColumn(f"{name} grams", F.coalesce(grams, F.array().cast("array<bigint>"))) \
         .withColumn(name, F.sort_array(F.array_distinct(low))) \
@@ -33,8 +34,8 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str, shingle: int = 5,
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the smaller text's shingles that the other has too:
-    0 to 1; 1 if both are empty, 0 if one is."""
+    """Share of the smaller text's shingles that the other has too, estimated
+    if the fingerprints leave some out: 0 to 1; 1 if both are empty, 0 if one is."""
     smaller = F.least(F.size(a), F.size(b))
     return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller) \
         .otherwise((F.size(a) == F.size(b)).cast("double"))
