@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmart.llm import (decontamination, html_text, line_dedup, packing, pii, secret_scan, simhash,
-                         toxicity, url_filter)
+from tagmart.llm import (decontamination, html_text, line_dedup, packing, pii, recompression, secret_scan,
+                         simhash, toxicity, url_filter)
 from tagmart.llm.spans import labels
 
 END_OF_TEXT = 1
@@ -92,3 +92,9 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.main_text(read(spark, source_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document stands in an earlier one, and what is left."""
+    found = recompression.drop_repeated_passages(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

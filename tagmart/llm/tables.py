@@ -26,3 +26,10 @@ def sized(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """``stored``, a narrow table, to be broadcast if it has at most ``max_rows``
     rows. Larger ones are left to Spark, which then shuffles both sides."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def light(stored: DataFrame, max_bytes: int) -> DataFrame:
+    """``stored``, to be broadcast if its files hold at most ``max_bytes``.
+    Larger tables are left to Spark, which then shuffles both sides."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(stored) if int(str(size)) <= max_bytes else stored
