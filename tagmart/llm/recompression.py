@@ -29,7 +29,7 @@ from tagmart.llm.tables import light, store
 SPACES = b" \t\n\v\f\r"
 NO_ID = (1 << 63) - 1  # documents without an id come after all others
 ROUNDS = 3
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 # Tasks get the shared names as a table of 2^22 words of 64 bits, whatever their
 # number. If they are so many that the table fills up, more windows are looked up
 # than need be; none is missed.
@@ -142,10 +142,10 @@ class Passages:
         self.at, self.around = at, around
         # Windows that hold all that decides a border share it with every equal window.
         low, high = np.minimum(low, at - around), np.maximum(high, at + around)
-        sure = high - low <= window
-        found = self._spread(high[sure] - window, low[sure])
-        self.alone = np.flatnonzero(starts & ~found)  # known by all their words instead
-        self.starts = starts
+        self.sure = high - low <= window
+        self.low, self.high = low, high
+        self.known = self._spread(self.high[self.sure] - window, self.low[self.sure]) & starts
+        self.alone = np.flatnonzero(starts & ~self.known)  # go by all their words instead
         self.names = np.concatenate([run_hashes(w, 2 * around)[at - around], mixed(self.hashes[self.alone], 9)])
 
     def _spread(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -164,13 +164,18 @@ class Passages:
         heads = np.flatnonzero(other)
         return names[heads], np.add.reduceat(again.astype(np.int64), heads) if len(heads) else heads
 
-    def near(self, known: np.ndarray) -> np.ndarray:
-        """Starts of the windows around names that ``known`` holds."""
-        hit = (known[slot(self.names)] >> (self.names & np.uint64(63))) & np.uint64(1) == 1
-        at = self.at[hit[:len(self.at)]]
-        asked = self._spread(at + self.around - self.window, at - self.around)
-        asked[self.alone[hit[len(self.at):]]] = True
-        return np.flatnonzero(asked & self.starts)
+    def near(self, shared: np.ndarray) -> np.ndarray:
+        """Starts of the windows that may stand in another text, given a table of
+        the ``shared`` names: an equal window has the names of all borders that
+        are decided within it."""
+        hit = (shared[slot(self.names)] >> (self.names & np.uint64(63))) & np.uint64(1) == 1
+        hit, whole = hit[:len(self.at)], hit[len(self.at):]
+        other = self.sure & ~hit
+        asked = self.known & ~self._spread(self.high[other] - self.window, self.low[other])
+        # There the border may be decided by fewer words, and go by its own name.
+        met = self._spread(self.at[hit] + self.around - self.window, self.at[hit] - self.around)
+        asked[self.alone] = whole | met[self.alone]
+        return np.flatnonzero(asked)
 
 
 def slot(names: np.ndarray) -> np.ndarray:
@@ -214,13 +219,16 @@ def covered(starts: pd.Series, window: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(T.StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string"))
-def without(text: pd.Series, stretches: pd.Series) -> pd.DataFrame:
-    """The words of ``text`` outside the stretches, joined by one space."""
+def without(text: pd.Series, stretches: pd.Series, copies: pd.Series, window: pd.Series) -> pd.DataFrame:
+    """The words of ``text`` outside the stretches, joined by one space. A copy
+    of a whole text keeps none, if it has as many as a window."""
     rows = []
-    for content, ranges in zip(text, stretches):
+    for content, ranges, is_copy, size in zip(text, stretches, copies, window):
         words = content.split()
         n = len(words)
-        if ranges is not None:
+        if is_copy and n >= size:
+            words = []
+        elif ranges is not None:
             for start, stop in np.asarray(ranges).reshape(-1, 2)[::-1]:
                 del words[start:stop]
         rows.append((n, n - len(words), b" ".join(words).decode(errors="replace")))
@@ -240,10 +248,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     not read.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
-                        F.xxhash64(text_col).alias("key"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"),
-                        F.col(id_col).alias("id"))
-    known = spark.sparkContext.broadcast(shared_names(texts, window))
+    text = F.coalesce(text_col, F.lit(""))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("key"),
+                        text.cast("binary").alias("text"), F.col(id_col).alias("id"))
+    # Equal texts are one symbol; only the first of them is looked into.
+    copied = store(texts.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                   .where("first < last").select("key", "first"), "copied-texts")
+    texts = texts.join(light(copied, BROADCAST_BYTES), "key", "left") \
+        .withColumn("is_copy", F.coalesce(F.col("first") < F.col("doc"), F.lit(False)))
+    firsts = texts.where("not is_copy")
+    known = spark.sparkContext.broadcast(shared_names(firsts, window))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
@@ -255,11 +269,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 [pa.array(found.hashes[at].view(np.int64)), part["doc"].take(pa.array(of)),
                  part["key"].take(pa.array(of)), pa.array((at - begin).astype(np.int32))], ["window", "doc", "key", "at"])
 
-    windows = store(texts.select("doc", "key", "text").mapInArrow(near, "window long, doc long, key long, at int"), "windows")
-    first = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    repeats = windows.join(first.select("window", "first"), "window").where("doc > first") \
+    windows = store(firsts.select("doc", "key", "text").mapInArrow(near, "window long, doc long, key long, at int"), "windows")
+    # Stored, so that Spark can split the join where one passage is in very many documents.
+    first = store(windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                  .where("first < last").select("window", "first"), "first-places")
+    repeats = windows.join(first, "window").where("doc > first") \
         .groupBy("doc", "key").agg(F.collect_set("at").alias("starts"))
     stretches = store(repeats.select("doc", "key", covered("starts", F.lit(window)).alias("stretches")), "stretches")
     cut = texts.join(light(stretches, BROADCAST_BYTES), ["doc", "key"], "left") \
-        .select("id", without("text", "stretches").alias("cut"))
+        .select("id", without("text", "stretches", "is_copy", F.lit(window)).alias("cut"))
     return cut.select(F.col("id").alias(id_col), "cut.n_words", "cut.n_removed", "cut.kept")

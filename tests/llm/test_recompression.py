@@ -52,7 +52,7 @@ def test_equal_windows_share_a_name(pool):
     np.bitwise_or.at(table, recompression.slot(shared), np.uint64(1) << (shared & np.uint64(63)))
     asked = set(found.near(table))
     places = {}
-    for at in np.flatnonzero(found.starts):
+    for at in np.flatnonzero(found.text[12:] == found.text[:-12]):
         places.setdefault(found.hashes[at], []).append(at)
     for same in places.values():
         if len({found.text[at] for at in same}) > 1:
