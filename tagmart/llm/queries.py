@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmart.llm import (decontamination, html_text, line_dedup, packing, pii, recompression, secret_scan,
+from tagmart.llm import (decontamination, html_text, importance, line_dedup, packing, pii, recompression, secret_scan,
                          simhash, toxicity, url_filter)
 from tagmart.llm.spans import labels
 
@@ -98,3 +98,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document stands in an earlier one, and what is left."""
     found = recompression.drop_repeated_passages(read(spark, source_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words are like the benchmark's."""
+    return importance.resample(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"), max_words=1)
