@@ -1,93 +1,130 @@
-"""Build and publish every model and analysis in dependency order."""
+"""Build, refresh and gate the published relations in dependency order."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagmart.plans import analyses, marts, staging
+from tagmart.jobs.refresh import REFRESH_ORDER, source_version
+from tagmart.plans.relations import RELATIONS, Relation, Tables, levels
 from tagmart.session import pin_utc, storage_root
-from tagmart.sources.publish import ensure_schema, publish_model, schema_name
+from tagmart.sources.publish import (publish_model, schema_name, show_version, version_property,
+                                     write_version)
 from tagmart.sources.reader import read_source
 
-# Models published side by side within one level of the dependency order.
+# Relations published side by side within one level of the dependency order.
 DEFAULT_THREADS = 4
+COUNTS = "schema_name string, model_name string, row_count bigint"
+
+Sources = Callable[[str], DataFrame]
+
+
+class Warehouse:
+    """Where the relations of one target are published, and what they read:
+    other relations from their published tables, sources from ``sources``."""
+
+    def __init__(self, spark: SparkSession, sources: Sources, target: str = "dev", default_schema: str = "analytics",
+                 as_of: str | dt.date | None = None, root: str | None = None, threads: int = DEFAULT_THREADS):
+        pin_utc(spark)
+        self.spark, self.sources = spark, sources
+        self.target, self.default_schema = target, default_schema
+        self.root = root or f"{storage_root(spark)}/warehouse"
+        self.threads = max(1, threads)
+        self.tables = Tables(spark, self._find, as_of)
+
+    def schema(self, relation: Relation) -> str:
+        return schema_name(relation.layer, self.target, self.default_schema)
+
+    def qualified(self, relation: Relation) -> str:
+        return f"{self.schema(relation)}.{relation.name}"
+
+    def _find(self, name: str) -> DataFrame:
+        return self.spark.table(self.qualified(RELATIONS[name])) if name in RELATIONS else self.sources(name)
+
+    def publish(self, relation: Relation, rows: DataFrame | None = None, **properties: str) -> None:
+        publish_model(relation.build(self.tables) if rows is None else rows, relation.name, relation.layer, self.root,
+                      self.target, self.default_schema, bucket_by=relation.bucket_by, properties=properties)
+
+    def write(self, relation: Relation, rows: DataFrame) -> str:
+        """Store a version that isn't shown yet."""
+        return write_version(rows, relation.name, self.schema(relation), self.root, relation.bucket_by)
+
+    def show(self, relation: Relation, version: str) -> None:
+        show_version(self.spark, version, relation.name, self.schema(relation))
+
+    def side_by_side(self, work: Callable, items: Iterable) -> list:
+        with ThreadPoolExecutor(max_workers=self.threads) as pool:
+            return list(pool.map(work, items))
+
+    def count(self, relation: Relation) -> int:
+        return self.spark.table(self.qualified(relation)).count() \
+            if self.spark.catalog.tableExists(self.qualified(relation)) else 0
+
+
+def build_relations(warehouse: Warehouse) -> DataFrame:
+    """Publish every relation level by level: each starts from the stored rows
+    of earlier levels, and those of one level are written by concurrent jobs.
+    Returns each relation's schema and row count."""
+    for level in levels():
+        warehouse.side_by_side(warehouse.publish, level)
+    rows = [(warehouse.schema(r), r.name, warehouse.count(r)) for r in RELATIONS.values()]
+    return warehouse.spark.createDataFrame(rows, COUNTS)
 
 
 def build_all_models(spark: SparkSession, source_dir: str, target: str = "dev",
                      default_schema: str = "analytics", as_of: str | dt.date | None = None,
                      root: str | None = None, threads: int = DEFAULT_THREADS) -> DataFrame:
-    """Publish staging, intermediate and mart models, then the analyses.
-
-    Models are published level by level: a model reads only the published
-    tables of earlier levels, so every step starts from stored rows, and the
-    models of one level are written by concurrent Spark jobs. The question
-    fact and dimension are stored bucketed on ``question_id``, so the
-    analyses pair them without a shuffle. Returns one row per published
-    relation with its schema and row count.
+    """Publish staging, intermediate and mart models, then the analyses; one row
+    per relation with its schema and row count. The question fact and dimension
+    are stored bucketed on ``question_id``, so the analyses pair them without a
+    shuffle."""
+    return build_relations(Warehouse(spark, lambda name: read_source(spark, source_dir, name), target, default_schema,
+                                     as_of, root, threads))
+
+
+def refresh_relations(warehouse: Warehouse) -> DataFrame:
+    """Bring all published relations up to date with their sources.
+
+    The tag-string map, the question dimension and the question fact are
+    refreshed from the questions of the last days and merged into their
+    published tables; all others follow from their own inputs. Relations that
+    were never published are built. One row per relation: rows before and after.
+
+    A refreshed table is noted together with the state of the source it has
+    taken in. So a run that stopped half-way can start again without merging the
+    same rows twice, and a run over unchanged questions merges nothing.
     """
-    pin_utc(spark)
-    root = root or f"{storage_root(spark)}/warehouse"
-    published: dict[str, str] = {}
-
-    def level(steps: list[tuple[str, str | None, Callable[[], DataFrame], dict]]) -> None:
-        for layer in {layer for _, layer, _, _ in steps}:
-            ensure_schema(spark, schema_name(layer, target, default_schema), root)
-
-        def run(step):
-            name, layer, build, kw = step
-            return name, publish_model(build(), name, layer, root, target, default_schema, **kw)
-        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            for name, qualified in pool.map(run, steps):
-                published[name] = qualified
-
-    def table(name: str) -> DataFrame:
-        return spark.table(published[name])
-
-    level([
-        ("stg_questions", "staging",
-         lambda: staging.stage_questions(read_source(spark, source_dir, "posts_questions")), {}),
-        ("stg_answers", "staging",
-         lambda: staging.stage_answers(read_source(spark, source_dir, "posts_answers")), {}),
-        ("stg_tags", "staging", lambda: staging.stage_tags(read_source(spark, source_dir, "tags")), {}),
-        ("stg_users", "staging",
-         lambda: staging.stage_users(read_source(spark, source_dir, "users")), {}),
-    ])
-    level([
-        ("canonical_tags", "intermediate", lambda: marts.canonical_tags(table("stg_questions")), {}),
-        ("dim_question", "marts", lambda: marts.dim_question(table("stg_questions")),
-         {"bucket_by": ["question_id"]}),
-        ("fact_question", "marts", lambda: marts.fact_question(table("stg_questions")),
-         {"bucket_by": ["question_id"]}),
-        ("dim_tags", "marts", lambda: marts.dim_tags(table("stg_tags")), {}),
-        ("fact_tag_daily", "marts",
-         lambda: marts.fact_tag_daily(table("stg_questions"), table("stg_tags")), {}),
-        ("time_spine", "marts", lambda: marts.time_spine(spark, as_of=as_of), {}),
-    ])
-
-    def star() -> DataFrame:
-        return marts.star(table("fact_question"), table("dim_question"))
-
-    level([
-        ("tag_acceptance", None, lambda: analyses.tag_acceptance(table("fact_tag_daily")), {}),
-        ("tag_combination_acceptance", None,
-         lambda: analyses.tag_combination_acceptance(star()), {}),
-        ("yoy_answer_ratio", None, lambda: analyses.yoy_answer_ratio(star(), as_of=as_of), {}),
-        ("yoy_acceptance_rate", None,
-         lambda: analyses.yoy_acceptance_rate(star(), as_of=as_of), {}),
-        ("yoy_tag_comparison", None, lambda: analyses.yoy_tag_comparison(star(), as_of=as_of), {}),
-        ("content_length_deciles", None, lambda: analyses.content_length_deciles(star()), {}),
-        ("post_quality_breakdown", None, lambda: analyses.post_quality_breakdown(star()), {}),
-        ("engagement_quantiles", None, lambda: analyses.engagement_quantiles(star()), {}),
-    ])
-
-    order = ["stg_questions", "stg_answers", "stg_tags", "stg_users", "canonical_tags",
-             "dim_question", "fact_question", "dim_tags", "fact_tag_daily", "time_spine",
-             "tag_acceptance", "tag_combination_acceptance", "yoy_answer_ratio",
-             "yoy_acceptance_rate", "yoy_tag_comparison", "content_length_deciles",
-             "post_quality_breakdown", "engagement_quantiles"]
-    rows = [(published[n].rsplit(".", 1)[0], n, spark.table(published[n]).count()) for n in order]
-    return spark.createDataFrame(rows, "schema_name string, model_name string, row_count bigint")
+    before = dict(zip(RELATIONS, warehouse.side_by_side(warehouse.count, RELATIONS.values())))
+    refreshers = {name: refresher for name, _, refresher in REFRESH_ORDER}
+    state: list[str] = []
+
+    def bring_up(relation: Relation) -> None:
+        name = warehouse.qualified(relation)
+        if relation.name not in refreshers:
+            return warehouse.publish(relation)
+        if version_property(warehouse.spark, name, "questions") == state[0]:
+            return None
+        rows = None
+        if warehouse.spark.catalog.tableExists(name):
+            rows, _ = refreshers[relation.name](warehouse.tables[relation.name], warehouse.tables["stg_questions"])
+        return warehouse.publish(relation, rows, questions=state[0])
+
+    for level in levels():
+        warehouse.side_by_side(bring_up, level)
+        if not state:
+            state.append(source_version(warehouse.tables["stg_questions"]))
+    rows = [(warehouse.schema(r), r.name, before[r.name], warehouse.count(r)) for r in RELATIONS.values()]
+    return warehouse.spark.createDataFrame(
+        rows, "schema_name string, model_name string, rows_before bigint, rows_after bigint")
+
+
+def refresh_published_models(spark: SparkSession, source_dir: str, target: str = "dev",
+                             default_schema: str = "analytics", as_of: str | dt.date | None = None,
+                             root: str | None = None, threads: int = DEFAULT_THREADS) -> DataFrame:
+    """Refresh in place what :func:`build_all_models` published once rows have
+    arrived; see :func:`refresh_relations`."""
+    return refresh_relations(Warehouse(spark, lambda name: read_source(spark, source_dir, name), target, default_schema,
+                                       as_of, root, threads))

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagmart.jobs.inputs import Models
 from tagmart.plans import marts
+from tagmart.plans.relations import RELATIONS
 from tagmart.session import storage_root
 from tagmart.sources.publish import publish_model
 
 
 def _published(model: DataFrame, name: str, layer: str) -> DataFrame:
-    """Store ``model`` as a table in its layer's schema and read it from there."""
+    """Store ``model`` as a table in its layer's schema and read it from there.
+    Tables that are bucketed stay so."""
     spark = model.sparkSession
-    return spark.table(publish_model(model, name, layer, f"{storage_root(spark)}/warehouse"))
+    bucket_by = RELATIONS[name].bucket_by if name in RELATIONS else ()
+    return spark.table(publish_model(model, name, layer, f"{storage_root(spark)}/warehouse", bucket_by=bucket_by))
 
 
 def stage_questions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagmart.jobs.inputs import Models
+from tagmart.jobs.inputs import Models, PublishedModels
 from tagmart.operators import checks as C
 from tagmart.plans import marts, quality
 from tagmart.session import storage_root
+from tagmart.sources.publish import schema_name
 from tagmart.sources.store import SnapshotTable
 
 
-def _models(m) -> dict[str, DataFrame]:
-    return {
-        "stg_questions": m.stg_questions, "stg_answers": m.stg_answers,
-        "stg_tags": m.stg_tags, "stg_users": m.stg_users,
-        "canonical_tags": m.canonical_tags, "dim_question": m.dim_question,
-        "dim_tags": m.dim_tags, "fact_question": m.fact_question,
-        "fact_tag_daily": m.fact_tag_daily,
-        "time_spine": marts.time_spine(m.spark),
-    }
+# Models that take more than one pass over a source: worth storing if read more than once.
+DERIVED = ("canonical_tags", "dim_question", "fact_tag_daily")
+
+
+def _models(m: Models | PublishedModels, *names: str) -> dict[str, DataFrame]:
+    """The named models; others, and their sources, are not touched."""
+    return {name: marts.time_spine(m.spark) if name == "time_spine" else getattr(m, name) for name in names}
+
+
+def _report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return quality.model_report(name, _models(Models(spark, source_dir), *quality.models_read(name, written=False)))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,46 +90,47 @@ def check_tag_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every declared check of every model plus the two hand-written ones."""
-    return quality.full_report(_models(Models(spark, source_dir)))
+    """Every declared check of every model plus the two hand-written ones. Each
+    derived model is built once, stored, and checked from there."""
+    models = _models(Models(spark, source_dir), *quality.DECLARED_CHECKS)
+    folder = f"{storage_root(spark)}/quality_report/{uuid.uuid4().hex}"
+    for name in DERIVED:
+        models[name] = SnapshotTable(spark, f"{folder}/{name}").replace(models[name])
+    return quality.full_report(models)
 
 
 def published_quality_report(spark: SparkSession, target: str = "dev",
                              default_schema: str = "analytics") -> DataFrame:
     """Every declared and hand-written check over the tables published by
-    ``build_all_models``: each model is read from storage once per check
-    instead of being rebuilt from the raw sources."""
-    from tagmart.jobs.inputs import PublishedModels
-    from tagmart.sources.publish import schema_name
-    m = PublishedModels(spark, target, default_schema)
-    models = _models(m)
+    ``build_all_models``, instead of models rebuilt from the raw sources."""
+    models = _models(PublishedModels(spark, target, default_schema), *quality.DECLARED_CHECKS)
     models["time_spine"] = spark.table(f"{schema_name('marts', target, default_schema)}.time_spine")
     return quality.full_report(models)
 
 
 def quality_report_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 23 declared checks of the staged questions."""
-    return quality.model_report("stg_questions", _models(Models(spark, source_dir)))
+    return _report(spark, source_dir, "stg_questions")
 
 
 def quality_report_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten declared checks of the staged answers."""
-    return quality.model_report("stg_answers", _models(Models(spark, source_dir)))
+    return _report(spark, source_dir, "stg_answers")
 
 
 def quality_report_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twelve declared checks of the staged users."""
-    return quality.model_report("stg_users", _models(Models(spark, source_dir)))
+    return _report(spark, source_dir, "stg_users")
 
 
 def quality_report_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven declared checks of the staged tags."""
-    return quality.model_report("stg_tags", _models(Models(spark, source_dir)))
+    return _report(spark, source_dir, "stg_tags")
 
 
 def quality_report_fact_tag_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 23 declared checks of the daily tag fact."""
-    return quality.model_report("fact_tag_daily", _models(Models(spark, source_dir)))
+    return _report(spark, source_dir, "fact_tag_daily")
 
 
 def question_row_violations(spark: SparkSession, source_dir: str,

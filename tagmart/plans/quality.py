@@ -8,6 +8,8 @@ against the daily fact). Three foreign-key checks only warn.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -112,23 +114,40 @@ DECLARED_CHECKS: dict[str, list[C.CheckSpec]] = {
 }
 
 
-def model_report(model_name: str, models: dict[str, DataFrame]) -> DataFrame:
-    """Run the declared checks of one model; ``models`` holds it and its
-    parents by name."""
-    return C.run_checks(model_name, models[model_name], DECLARED_CHECKS[model_name], models)
+# Checks of a model that take more than a rule: what else they read, and the rows that fail.
+WRITTEN_CHECKS = {
+    "canonical_tags": ("canonical_ordering", (), lambda m: C.check_canonical_ordering(m["canonical_tags"])),
+    "fact_tag_daily": ("single_tag_reconciliation", ("dim_question",),
+                       lambda m: C.check_tag_reconciliation(m["dim_question"], m["fact_tag_daily"])),
+}
+
+
+def other_model(check: C.CheckSpec) -> str | None:
+    """The model that a check compares its own with."""
+    return {"relationship": lambda: check.args[1], "equal_rowcount": lambda: check.args[0]}.get(check.kind, lambda: None)()
+
+
+def models_read(model_name: str, written: bool = True) -> set[str]:
+    """The model and all others that its checks read."""
+    others = {other_model(check) for check in DECLARED_CHECKS[model_name]} - {None}
+    return {model_name, *others, *(WRITTEN_CHECKS.get(model_name, (None, ()))[1] if written else ())}
 
 
-def full_report(models: dict[str, DataFrame]) -> DataFrame:
-    """All 127 checks: every model's declared checks and the two
-    hand-written ones, one row per check."""
-    from functools import reduce
-    parts = [model_report(name, models) for name in DECLARED_CHECKS]
-    parts.append(C.run_checks("canonical_tags", models["canonical_tags"], [], models, extra={
-        "canonical_ordering": ("error", C.check_canonical_ordering(models["canonical_tags"]))}))
-    parts.append(C.run_checks("fact_tag_daily", models["fact_tag_daily"], [], models, extra={
-        "single_tag_reconciliation": ("error", C.check_tag_reconciliation(
-            models["dim_question"], models["fact_tag_daily"]))}))
-    return reduce(DataFrame.unionByName, parts)
+def model_report(model_name: str, models: Mapping[str, DataFrame], written: bool = False) -> DataFrame:
+    """Run the declared checks of one model, and its ``written`` one if asked
+    for. Checks that read a model missing from ``models`` are left out."""
+    declared = [c for c in DECLARED_CHECKS[model_name] if other_model(c) is None or other_model(c) in models]
+    extra = {}
+    if written and model_name in WRITTEN_CHECKS:
+        name, reads, violations = WRITTEN_CHECKS[model_name]
+        if all(other in models for other in reads):
+            extra[name] = ("error", violations(models))
+    return C.run_checks(model_name, models[model_name], declared, models, extra)
+
+
+def full_report(models: Mapping[str, DataFrame]) -> DataFrame:
+    """All 127 checks, one row each."""
+    return reduce(DataFrame.unionByName, [model_report(name, models, written=True) for name in DECLARED_CHECKS])
 
 
 def question_row_violations(stg_questions: DataFrame) -> DataFrame:
@@ -138,9 +157,11 @@ def question_row_violations(stg_questions: DataFrame) -> DataFrame:
                             ["question_id", "last_activity_date"])
 
 
+def row_passes(staged: DataFrame, checks: Sequence[C.CheckSpec]) -> DataFrame:
+    """Rows that pass every row-level check."""
+    return staged.where(~reduce(lambda a, b: a | b, [c.violation() for c in checks if c.row_level]))
+
+
 def question_row_passes(stg_questions: DataFrame) -> DataFrame:
     """Staged question rows that pass every row-level declared check."""
-    from functools import reduce
-    row_checks = [c for c in DECLARED_CHECKS["stg_questions"] if c.row_level]
-    failing = reduce(lambda a, b: a | b, [c.violation() for c in row_checks])
-    return stg_questions.where(~failing)
+    return row_passes(stg_questions, DECLARED_CHECKS["stg_questions"])
