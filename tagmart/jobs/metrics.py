@@ -92,6 +92,13 @@ def metrics_by_tag_count(spark: SparkSession, source_dir: str) -> DataFrame:
         OUTCOME_METRICS, group_by=["question__tag_count"], order_by=["question__tag_count"])
 
 
+def metrics_acceptance_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Questions and acceptance by tag count, year and edit flag, with all subtotals."""
+    return layer(spark, source_dir, volumes=False).query(
+        ["total_questions", "acceptance_rate"], subtotals=True,
+        group_by=["question__tag_count", "metric_time__year", "question__has_been_edited"])
+
+
 def metrics_by_edit_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome metrics for edited against unedited questions."""
     return layer(spark, source_dir, volumes=False).query(OUTCOME_METRICS, group_by=["question__has_been_edited"])

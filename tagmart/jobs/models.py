@@ -11,7 +11,7 @@ from tagmart.session import storage_root
 from tagmart.sources.publish import publish_model
 
 
-def _published(model: DataFrame, name: str, layer: str) -> DataFrame:
+def published(model: DataFrame, name: str, layer: str) -> DataFrame:
     """Store ``model`` as a table in its layer's schema and read it from there.
     Tables that are bucketed stay so."""
     spark = model.sparkSession
@@ -21,47 +21,47 @@ def _published(model: DataFrame, name: str, layer: str) -> DataFrame:
 
 def stage_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged questions (every raw row, renamed and derived columns)."""
-    return _published(Models(spark, source_dir).stg_questions, "stg_questions", "staging")
+    return published(Models(spark, source_dir).stg_questions, "stg_questions", "staging")
 
 
 def stage_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged answers with renamed keys."""
-    return _published(Models(spark, source_dir).stg_answers, "stg_answers", "staging")
+    return published(Models(spark, source_dir).stg_answers, "stg_answers", "staging")
 
 
 def stage_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged tags with renamed columns, names as delivered."""
-    return _published(Models(spark, source_dir).stg_tags, "stg_tags", "staging")
+    return published(Models(spark, source_dir).stg_tags, "stg_tags", "staging")
 
 
 def stage_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged users with renamed columns."""
-    return _published(Models(spark, source_dir).stg_users, "stg_users", "staging")
+    return published(Models(spark, source_dir).stg_users, "stg_users", "staging")
 
 
 def canonical_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tag-string map: each distinct raw string with its canonical group."""
-    return _published(Models(spark, source_dir).canonical_tags, "canonical_tags", "intermediate")
+    return published(Models(spark, source_dir).canonical_tags, "canonical_tags", "intermediate")
 
 
 def dim_question(spark: SparkSession, source_dir: str) -> DataFrame:
     """The question dimension with canonical groups and group volumes."""
-    return _published(Models(spark, source_dir).dim_question, "dim_question", "marts")
+    return published(Models(spark, source_dir).dim_question, "dim_question", "marts")
 
 
 def fact_question(spark: SparkSession, source_dir: str) -> DataFrame:
     """The narrow question fact."""
-    return _published(Models(spark, source_dir).fact_question, "fact_question", "marts")
+    return published(Models(spark, source_dir).fact_question, "fact_question", "marts")
 
 
 def dim_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tag dimension."""
-    return _published(Models(spark, source_dir).dim_tags, "dim_tags", "marts")
+    return published(Models(spark, source_dir).dim_tags, "dim_tags", "marts")
 
 
 def fact_tag_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily tag fact."""
-    return _published(Models(spark, source_dir).fact_tag_daily, "fact_tag_daily", "marts")
+    return published(Models(spark, source_dir).fact_tag_daily, "fact_tag_daily", "marts")
 
 
 def canonicalization_impact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,15 +71,15 @@ def canonicalization_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_source_comments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The declared comments columns, typed."""
-    return Models(spark, source_dir).source("comments")
+    """Comments, typed: what they belong to and when they came."""
+    return Models(spark, source_dir).source("comments").select("id", "post_id", "creation_date")
 
 
 def read_source_votes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The declared votes columns, typed."""
-    return Models(spark, source_dir).source("votes")
+    """Votes, typed: what they belong to."""
+    return Models(spark, source_dir).source("votes").select("id", "post_id")
 
 
 def read_source_badges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The declared badges columns, typed."""
-    return Models(spark, source_dir).source("badges")
+    """Badges, typed: whose they are and since when."""
+    return Models(spark, source_dir).source("badges").select("id", "user_id", "date")

@@ -84,6 +84,8 @@ class MetricQueryError(ValueError):
     """A request that the semantic models cannot answer."""
 
 
+GROUPED_BY = "grouped_by"
+
 _ITEM = re.compile(r"\b([a-z][a-z0-9_]*?__[a-z0-9_]+)\b")
 _QUOTED = re.compile(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"")
 
@@ -161,7 +163,7 @@ class SemanticLayer:
 
     # -- evaluation -------------------------------------------------------
     def _one_fact(self, fact: SemanticModel, metrics: Sequence[str], group_by: Sequence[str],
-                  where: str | None) -> DataFrame:
+                  where: str | None, subtotals: bool = False) -> DataFrame:
         items = list(group_by)
         where_items = [x for x in filter_items(where) if x not in items]
         joins: dict[str, SemanticModel] = {}
@@ -189,9 +191,11 @@ class SemanticLayer:
                              *[F.col(f"__in_{m}") for m in measures])
         if where:
             frame = frame.where(F.expr(where))
-        agg = frame.groupBy(*items).agg(
-            *[fact.measures[m].column(f"__in_{m}").alias(m) for m in measures])
-        return agg.select(*items, *[self._metric_column(x) for x in metrics])
+        values = [fact.measures[m].column(f"__in_{m}").alias(m) for m in measures]
+        if subtotals:
+            values.append(F.concat_ws(",", *[F.when(F.grouping(item) == 0, item) for item in items]).alias(GROUPED_BY))
+        agg = (frame.cube(*items) if subtotals else frame.groupBy(*items)).agg(*values)
+        return agg.select(*([GROUPED_BY] if subtotals else []), *items, *[self._metric_column(x) for x in metrics])
 
     def _metric_column(self, metric: str) -> Column:
         return self._metric_expr(metric).alias(metric)
@@ -204,17 +208,24 @@ class SemanticLayer:
 
     def query(self, metrics: Sequence[str], group_by: Sequence[str] = (),
               where: str | None = None, order_by: Sequence[str] = (),
-              limit: int | None = None) -> DataFrame:
+              limit: int | None = None, subtotals: bool = False) -> DataFrame:
         """Answer one request: the group-by items, then the metrics, in the
         order given. ``order_by`` names items or metrics, ``-`` meaning
-        descending (ascending puts NULLs first, descending last)."""
+        descending (ascending puts NULLs first, descending last).
+
+        With ``subtotals``, the metrics are also given for every subset of the
+        items, none included. A first column ``grouped_by`` names the subset of
+        each row, which tells a subtotal from a NULL value.
+        """
         metrics = list(metrics)
         by_home: dict[str, list[str]] = {}
         for metric in metrics:
             by_home.setdefault(self._home_of(metric).name, []).append(metric)
         if len(by_home) == 1:
             fact = self.models[next(iter(by_home))]
-            out = self._one_fact(fact, metrics, group_by, where)
+            out = self._one_fact(fact, metrics, group_by, where, subtotals)
+        elif subtotals:
+            raise MetricQueryError("subtotals need metrics of one model")
         else:
             out = self._across_facts(by_home, group_by, where)
             out = out.select(*group_by, *metrics)

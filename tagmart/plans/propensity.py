@@ -10,12 +10,13 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNT_FEATURES = ("body_length", "title_length", "comment_count", "view_count")
@@ -62,8 +63,15 @@ def acceptance_propensity(stg_latest: DataFrame, holdout_percent: int = 20,
         model = pipeline.fit(training)
     finally:
         training.unpersist()
-    scored = model.transform(frame)
-    return scored.select(
+    return frame.select(
         "question_id", F.col("label").cast("boolean").alias("has_accepted_answer"),
-        vector_to_array("probability")[1].alias("acceptance_probability"),
-        "held_out")
+        probability(model, features).alias("acceptance_probability"), "held_out")
+
+
+def probability(model: PipelineModel, features: Sequence[str]) -> Column:
+    """What the fitted model gives a row, as a plain expression: it stays in
+    generated code, and no task needs the model, which holds its session."""
+    _, scaler, logistic = model.stages
+    terms = [F.lit(float(weight)) * (F.col(name) - float(mean)) / float(spread)
+             for name, weight, mean, spread in zip(features, logistic.coefficients, scaler.mean, scaler.std) if spread]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(float(logistic.intercept)))))

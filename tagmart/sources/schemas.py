@@ -27,10 +27,9 @@ SOURCE_SCHEMAS: dict[str, str] = {
     "tags": (
         "id BIGINT, tag_name STRING, count BIGINT, excerpt_post_id BIGINT, "
         "wiki_post_id BIGINT"),
-    # Declared for downstream use; no model reads them yet.
-    "comments": "id BIGINT, post_id BIGINT, creation_date TIMESTAMP",
-    "badges": "id BIGINT, user_id BIGINT, date TIMESTAMP",
-    "votes": "id BIGINT, post_id BIGINT",
+    "comments": "id BIGINT, post_id BIGINT, creation_date TIMESTAMP, text STRING, score BIGINT, user_id BIGINT",
+    "badges": "id BIGINT, user_id BIGINT, date TIMESTAMP, class BIGINT",
+    "votes": "id BIGINT, post_id BIGINT, creation_date TIMESTAMP, vote_type_id BIGINT",
 }
 
 

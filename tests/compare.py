@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -26,7 +27,7 @@ def _norm_value(v):
         return None
     if isinstance(v, np.ndarray) or isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in list(v))
-    if isinstance(v, (pd.Timestamp, np.datetime64)) or hasattr(v, "tzinfo"):
+    if isinstance(v, (pd.Timestamp, np.datetime64, dt.date)) or hasattr(v, "tzinfo"):
         ts = pd.Timestamp(v)
         if ts is pd.NaT:
             return None

@@ -151,3 +151,13 @@ def test_answer_latency_against_brute_force(spark, scale):
             assert below <= 0.5 * len(values) + 1
         else:
             assert r.avg_hours_to_first_answer is None
+
+
+def test_propensity_model_after_an_observation(spark):
+    """A session that has observed a query can still score: nothing of the model is sent to tasks."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 5
+    assert insights.acceptance_propensity_model(spark, source_dir("sf0.001")).where("acceptance_probability is null").count() == 0
