@@ -4,16 +4,21 @@ A segment-partition edit join over words. A line is cut into one segment more
 than the allowed edits, so a line within that distance holds at least one of
 them unchanged. Each line looks for the segments of all lengths that could
 match, only where they could lie, and lines that meet on a segment are verified
-with a banded, bit-parallel edit distance.
+with a banded, bit-parallel edit distance. Longer lines may have more edits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmart.llm.components import connected_components
-from tagmart.llm.tables import sized, store
+from tagmart.llm.tables import light, sized, store
+
+# Allowed edits of lines from so many words on. Of two lines, the shorter counts.
+EDITS = ((8, 1), (20, 2), (60, 3))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -65,26 +70,41 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, step)["distance"] <= edits
 
 
-def segment_keys(w: Column, edits: int) -> Column:
-    """Hashes under which a line meets others: (key, own), where ``own`` marks
-    the line's own segments; the others are those of lines up to ``edits`` words
-    shorter, at every place where such a line's segment can lie in this one."""
-    parts = edits + 1
-    keys = []
-    for less in range(edits + 1):
-        n = F.size(w) - less
-        for i in range(parts):
-            # The last segments take the words that are left over.
-            size = F.floor((n + i) / parts).cast("int")
-            before = sum([F.floor((n + j) / parts).cast("int") for j in range(i)], F.lit(0))
-            for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                keys.append(F.struct(
-                    F.xxhash64(F.slice(w, F.greatest(before + shift + 1, F.lit(1)), size), n, F.lit(i)).alias("key"),
-                    F.lit(less == 0 and shift == 0).alias("own")))
-    return F.array(*keys)
-
-
-def telling_words(w: Column, common: Column, edits: int) -> Column:
+def edits_of(n: Column, allowed: Sequence[tuple[int, int]]) -> Column:
+    """How many edits a line of ``n`` words may have."""
+    out = F.lit(0)
+    for least, edits in allowed:
+        out = F.when(n >= least, edits).otherwise(out)
+    return out
+
+
+def segment_keys(text: Column, n: Column, allowed: Sequence[tuple[int, int]]) -> Column:
+    """Hashes under which a line of ``n`` words, parted by single spaces, meets
+    others: (key, own), where ``own`` marks the line's own segments. The others are
+    those of lines up to the allowed edits shorter, at every place where such a
+    line's segment can lie in this one."""
+    def part(before: Column, size: Column) -> Column:
+        to_end = F.call_function("substring_index", text, F.lit(" "), before + size)
+        return F.call_function("substring_index", to_end, F.lit(" "), -size)
+
+    found = []
+    for (least, edits), (end, _) in zip(allowed, [*allowed[1:], (1 << 30, 0)]):
+        parts, keys = edits + 1, []
+        for less in range(edits + 1):
+            other = n - less  # words of the line looked for
+            for i in range(parts):
+                # The last segments take the words that are left over.
+                size = F.floor((other + i) / parts).cast("int")
+                before = sum([F.floor((other + j) / parts).cast("int") for j in range(i)], F.lit(0))
+                for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
+                    key = F.xxhash64(part(F.greatest(before + shift, F.lit(0)), size), other, F.lit(i))
+                    keys.append(F.when((other >= least) & (other < end), F.struct(
+                        key.alias("key"), F.lit(less == 0 and shift == 0).alias("own"))))
+        found.append(F.when((n >= least) & (n < end + edits), F.array_compact(F.array(*keys))))
+    return F.flatten(F.array_compact(F.array(*found)))
+
+
+def telling_words(w: Column, common: Column, edits: Column) -> Column:
     """The first ``edits`` + 1 different words of a line, those that ``common``
     lacks before all others.
 
@@ -97,64 +117,63 @@ def telling_words(w: Column, common: Column, edits: int) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc, at, text, raw) for every line; ``raw`` is a hash of its text."""
+    """(doc, of, at, text, line) for every line with words: ``of`` tells apart rows
+    that repeat an id, ``text`` has one space between words, ``line`` is its hash."""
     plain = F.col(text_col)
     for space in "\t\x0b\f\r":
         plain = F.replace(plain, F.lit(space), F.lit(" "))
     # The outer form keeps Spark from splitting each text twice, to filter empty ones.
-    return docs.select(F.col(id_col).alias("doc"), F.posexplode_outer(F.split(plain, "\n")).alias("at", "text")) \
-        .withColumn("raw", F.xxhash64("text"))
-
-
-def _with_words(lines: DataFrame, min_words: int) -> DataFrame:
-    """Replace ``text`` by ``w``, the hashes of its words, and ``line``, theirs
-    together; lines under ``min_words`` words go."""
-    # Too few bytes for so many words: not worth splitting.
-    cut = lines.where(F.octet_length("text") >= 2 * min_words - 1) \
-        .withColumn("words", F.array_remove(F.split("text", " "), "")).where(F.size("words") >= min_words)
-    return cut.withColumn("w", F.transform("words", lambda x: F.xxhash64(x))).drop("text", "words") \
-        .withColumn("line", F.xxhash64("w"))
+    lines = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("of"),
+                        F.posexplode_outer(F.split(plain, "\n")).alias("at", "text"))
+    single = F.trim(F.when(F.col("text").contains("  "), F.regexp_replace("text", " +", " ")).otherwise(F.col("text")))
+    return lines.withColumn("text", single).where("text <> ''").withColumn("line", F.xxhash64("text"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   edits: int = 2, min_words: int = 20) -> DataFrame:
+                   allowed: Sequence[tuple[int, int]] = EDITS) -> DataFrame:
     """Every line that repeats, with its class: one row per place.
 
     Columns: the document's id, ``line_no`` (from 0), ``class_id``, the place of
     the class's first line (``first_id``, ``first_line_no``), ``n_lines`` of the
-    class and ``is_first``. Lines are in one class if a chain of lines within
-    ``edits`` changed words connects them. Lines under ``min_words`` words are
-    alike only if all their words are: a short line with changed words is another
-    line. Lines without words do not count. White space within a line does not
-    matter. First means the smallest id, then the first line; NULL ids come
-    last and count as one document, as do rows that repeat an id. NULL texts
+    class, ``is_first`` and ``of``, which tells apart rows that repeat an id. Lines
+    are in one class if a chain of lines connects them, each within the edits that
+    ``allowed`` gives for its length: pairs of a number of words and the changed
+    words allowed from there on, which must be fewer. Shorter lines are alike only
+    if all their words are. Lines without words do not count. White space within a
+    line does not matter. First means the smallest id, then the first line; NULL ids
+    come last. Rows that repeat both id and text count as one document. NULL texts
     have no lines. Other columns are not read.
     """
-    min_words = max(min_words, edits + 1)  # each segment needs a word
-    keys = F.when(F.size("w") >= min_words, segment_keys(F.col("w"), edits))
-    places = store(_with_words(_lines(docs, id_col, text_col), 1)
-                   .select("doc", "at", "raw", "line", keys.alias("keys")), "lines")
+    lines = _lines(docs, id_col, text_col)
+    n = F.octet_length("text") - F.octet_length(F.replace(F.col("text"), F.lit(" "), F.lit(""))) + 1
+    places = store(lines.withColumn("n", n).select("doc", "of", "at", "line", segment_keys(
+        F.col("text"), F.col("n"), allowed).alias("keys")), "lines")
     # All lines that repeat exactly, and the segments that different lines share.
     copied = places.groupBy("line").count().where("count > 1").select("line")
-    met = places.select("line", "raw", F.inline("keys"))
+    met = places.select("line", F.inline("keys"))
     keys = sized(store(met.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"),
                                               F.max("own").alias("any_own"))
                        .where("any_own and low <> high").select("key"), "shared-keys"))
     shared = store(met.join(keys, "key").groupBy("key", "line").agg(
-        F.count("*").alias("n"), F.max("own").alias("own"), F.min("raw").alias("raw")), "met-segments")
+        F.count("*").alias("n"), F.max("own").alias("own")), "met-segments")
     # The commonest line of a segment is most likely the original of the others.
     common = shared.where("own").groupBy("key").agg(F.max(F.struct("n", "line"))["line"].alias("common"))
-    asked = sized(store(shared.select("raw").distinct(), "asked-lines"))
+    asked = sized(store(shared.select("line").distinct(), "asked-lines"))
     shared = store(shared.join(common, "key").select("key", "line", "own", "common"), "shared-segments")
-    texts = store(_with_words(_lines(docs, id_col, text_col).join(asked, "raw", "left_semi"), min_words)
+    hashed = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+    texts = store(lines.join(asked, "line", "left_semi").select("line", hashed.alias("w"))
                   .groupBy("line").agg(F.first("w").alias("w")), "line-words")
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.distinct().join(texts.toDF("a", "a_words"), "a").join(texts.toDF("b", "b_words"), "b")
+        a, b = F.col("a_words"), F.col("b_words")
+        edits = edits_of(F.least(F.size(a), F.size(b)), allowed)
         # An edit takes at most one word, so most other pairs need no distance.
-        alike = (F.abs(F.size("a_words") - F.size("b_words")) <= edits) \
-            & (F.size(F.array_except("a_words", "b_words")) <= edits)
-        return both.where(alike & within_edits(F.col("a_words"), F.col("b_words"), edits)).select(*pairs.columns)
+        alike = (F.abs(F.size(a) - F.size(b)) <= edits) & (F.size(F.array_except(a, b)) <= edits)
+        near = F.lit(False)
+        for most in {edits for _, edits in allowed}:
+            near = F.when(alike & (edits == most), within_edits(a, b, most)).otherwise(near)
+        return both.where(near).select(*pairs.columns)
 
     stars = store(verified(shared.where("line <> common").select(
         F.least("line", "common").alias("a"), F.greatest("line", "common").alias("b"))), "near-lines")
@@ -167,7 +186,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     split = grouped.join(parts.where("low <> high").select("key", "main"), "key")
     marked = split.join(texts, "line").join(texts.toDF("common", "common_w"), "common")
     split = store(marked.select("key", "line", "own", "part", "main",
-                                F.explode(telling_words(F.col("w"), F.col("common_w"), edits)).alias("mark")),
+                                F.explode(telling_words(F.col("w"), F.col("common_w"), edits_of(F.size("w"), allowed))).alias("mark")),
                   "split-segments")
     # Of two lines in different parts, one at least is outside the common line's.
     apart = split.where("part <> main").select("key", "mark", *[F.col(c).alias(f"x_{c}") for c in ("line", "own", "part")])
@@ -183,26 +202,28 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     alone = copied.union(joined.select("part")).distinct().join(near, "line", "left_anti")
     members = near.unionByName(alone.withColumn("part", F.col("line"))).join(sized(joined), "part", "left") \
         .select("line", F.coalesce("whole", "part").alias("class_id"))
-    found = store(places.select("doc", "at", "line").join(sized(store(members, "line-classes")), "line").drop("line"),
+    found = store(places.select("doc", "of", "at", "line").join(sized(store(members, "line-classes")), "line").drop("line"),
                   "repeated-places")
-    place = F.struct(F.col("doc").isNull().alias("no_id"), "doc", "at")  # NULL ids come last
+    place = F.struct(F.col("doc").isNull().alias("no_id"), "doc", "at", "of")  # NULL ids come last
     classes = sized(store(found.groupBy("class_id").agg(F.count("*").alias("n_lines"), F.min(place).alias("first")),
                           "classes"))
     return found.join(classes, "class_id").select(
         F.col("doc").alias(id_col), F.col("at").alias("line_no"), "class_id",
         F.col("first")["doc"].alias("first_id"), F.col("first")["at"].alias("first_line_no"), "n_lines",
-        (F.col("doc").eqNullSafe(F.col("first")["doc"]) & (F.col("at") == F.col("first")["at"])).alias("is_first"))
+        (place == F.col("first")).alias("is_first"), "of")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        edits: int = 2, min_words: int = 20) -> DataFrame:
+                        allowed: Sequence[tuple[int, int]] = EDITS) -> DataFrame:
     """``docs`` with only the first line left of each class of repeated lines.
     All rows and columns stay; other lines and their order do not change."""
-    found = repeated_lines(docs, id_col, text_col, edits, min_words).where("not is_first")
-    drop = sized(store(found.groupBy(F.col(id_col).alias("of")).agg(
-        F.collect_set("line_no").alias("lines_to_drop")), "dropped-lines"), max_rows=200_000)
-    joined = docs.withColumn("text to cut", F.col(text_col)).join(
-        drop, docs[id_col].eqNullSafe(drop["of"]), "left")
-    kept = F.filter(F.split("text to cut", "\n"), lambda line, i: ~F.array_contains("lines_to_drop", i))
-    text = F.when(F.col("lines_to_drop").isNull(), F.col("text to cut")).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    found = repeated_lines(docs, id_col, text_col, allowed).where("not is_first")
+    drop = light(store(found.groupBy(F.col(id_col).alias("doc"), "of").agg(F.collect_set("line_no").alias("drop")),
+                       "dropped-lines"), 32 << 20)
+    rows = docs.select(F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)]).alias("row"))
+    own = {c: F.col("row")[f"c{i}"] for i, c in enumerate(docs.columns)}
+    text = own[text_col]
+    joined = rows.join(drop, own[id_col].eqNullSafe(F.col("doc")) & (F.xxhash64(text) == F.col("of")), "left")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("drop", i)), "\n")
+    return joined.select(*[(F.when(F.col("drop").isNull(), text).otherwise(kept) if c == text_col else own[c]).alias(c)
+                           for c in docs.columns])

@@ -43,7 +43,7 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every line that repeats across or within documents, with its first place."""
     return line_dedup.repeated_lines(read(spark, source_dir, "documents")) \
-        .withColumnsRenamed({"first_id": "first_doc_id"})
+        .withColumnsRenamed({"first_id": "first_doc_id"}).drop("of")
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
