@@ -1,8 +1,9 @@
 """Main text of web pages, from the place where their host keeps it.
 
-Every page votes for the innermost container that holds its headline and nearly
-all of its running text. The votes are counted per host over the containers' generalised paths (tags and
-classes, without numbers), and each page is then read again at the path that won.
+Every page votes for the innermost container that holds all of its headlines and
+running text. The votes are counted per host over the containers' generalised paths
+(tags and classes, without numbers), and each page is then read again at the path
+that won.
 """
 
 from __future__ import annotations
@@ -32,10 +33,26 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "comments", "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation",
                "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social",
                "sponsor", "sponsored", "subscribe", "widget"}
-
-
-# Share of a page's running text that its container must hold.
-NEARLY_ALL = 0.95
+# Words that may stand beside those in a class without changing what it means.
+PLAIN_WORDS = {"area", "article", "articles", "bar", "block", "bottom", "box", "button", "buttons", "center", "container",
+               "content", "count", "form", "group", "has", "header", "icons", "inner", "is", "item", "items", "js", "left",
+               "link", "links", "list", "main", "media", "module", "outer", "page", "panel", "post", "posts", "right",
+               "section", "signup", "site", "slot", "text", "title", "top", "unit", "wrap", "wrapper"}
+# A container whose class only partly names one of these (related-work) is left
+# out if so much of its text is in links.
+MOSTLY_LINKS = 0.5
+
+
+def role_of(names: str) -> str:
+    """What a container's classes say: ``aside``, ``doubtful`` or nothing."""
+    verdict = ""
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if not words.isdisjoint(ASIDE_WORDS):
+            if words <= ASIDE_WORDS | PLAIN_WORDS:
+                return "aside"
+            verdict = "doubtful"
+    return verdict
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
@@ -43,14 +60,19 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
     headline) of each text block outside menus, adverts and the like, in page
     order."""
     found: list = []
-    path: list[tuple[str, bool]] = []  # (tag and classes, whether to skip it)
+    path: list[tuple[str, bool, int]] = []  # (tag and classes, whether to skip it, number if doubtful)
+    doubts: list[list[int]] = [[0, 0]]  # characters and those in links of each doubtful container
     parts: list[str] = []
     state = {"links": 0, "in_link": False, "headline": False}
 
     def flush() -> None:
         text = " ".join(markup.unescape("".join(parts)).split())
         if text and not (path and path[-1][1]):
-            found.append((tuple(step for step, _ in path), text, state["links"], state["headline"]))
+            inside = {doubt for *_, doubt in path if doubt}
+            found.append((tuple(step for step, *_ in path), text, state["links"], state["headline"], inside))
+            for doubt in inside:
+                doubts[doubt][0] += len(text)
+                doubts[doubt][1] += state["links"]
         parts.clear()
         state["links"] = 0
 
@@ -71,33 +93,35 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
             if tag not in CONTAINERS:
                 continue
             if closing:
-                opened = [step.partition(".")[0] for step, _ in path]
+                opened = [step.partition(".")[0] for step, *_ in path]
                 if tag in opened:
                     del path[len(opened) - 1 - opened[::-1].index(tag):]
                 continue
             names = " ".join(m.strip("\"'") for m in CLASS.findall(token[4])).lower() if token[4] else ""
-            words = set(re.split(r"[^a-z]+", names))
-            inside = any(step.partition(".")[0] in ("article", "main") for step, _ in path)
-            skip = (path and path[-1][1]) or tag in ASIDE_TAGS or (tag == "header" and not inside) or (
-                tag not in ("html", "body", "main", "article") and not words.isdisjoint(ASIDE_WORDS))
+            inside = any(step.partition(".")[0] in ("article", "main") for step, *_ in path)
+            role = role_of(names) if tag not in ("html", "body", "main", "article") else ""
+            skip = (path and path[-1][1]) or tag in ASIDE_TAGS or (tag == "header" and not inside) or role == "aside"
+            if role == "doubtful":
+                doubts.append([0, 0])
             label = re.sub(r"[0-9]+", "#", ".".join([tag, *sorted(names.split())]))
-            path.append((label, bool(skip)))
+            path.append((label, bool(skip), len(doubts) - 1 if role == "doubtful" else 0))
     parts.append(page[at:])
     flush()
-    return found
+    linked = {k for k, (size, links) in enumerate(doubts) if size and links >= MOSTLY_LINKS * size}
+    return [block for *block, inside in found if linked.isdisjoint(inside)]
 
 
 def best_container(found: list) -> tuple[str, float]:
-    """Path of the innermost container that holds the headlines and nearly all
-    text outside links, and how much that is."""
-    weights: dict[tuple[str, ...], float] = defaultdict(float)
+    """Path of the innermost container that holds all headlines and all text
+    outside links, and how much that is."""
+    weights: dict[tuple[str, ...], int] = defaultdict(int)
     headlines: dict[tuple[str, ...], int] = defaultdict(int)
     for path, text, links, headline in found:
         for depth in range(len(path) + 1):
             weights[path[:depth]] += max(0, len(text) - 2 * links)
             headlines[path[:depth]] += headline
     holding = [path for path, weight in weights.items()
-               if 0 < weight >= NEARLY_ALL * weights[()] and headlines[path] == headlines[()]]
+               if 0 < weight == weights[()] and headlines[path] == headlines[()]]
     best = max(holding, key=lambda path: (len(path), weights[path], path), default=())
     return "/".join(best), weights[best]
 
@@ -120,7 +144,8 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", id
     """One row per row of ``pages``: id, url, ``text`` and ``n_chars``.
 
     A NULL page is empty and has the text ''. Pages without a host vote among
-    themselves. Repeated rows all appear. Other columns are not read.
+    themselves. Repeated rows all appear; no pages give no rows. Other columns are
+    not read.
     """
     @F.pandas_udf("path string, score double")
     def vote(htmls: pd.Series) -> pd.DataFrame:

@@ -54,16 +54,18 @@ def known_forms(text: Column) -> dict[str, Column]:
     }
 
 
-def trusted_instances(seen: DataFrame, rounds: int = 3, trust: float = 0.8, min_seeds: int = 5) -> DataFrame:
+def trusted_instances(seen: DataFrame, trust: float = 0.8, min_seeds: int = 5) -> DataFrame:
     """(pattern, instance) pairs whose instance is no seed but scores ``trust``.
 
     ``seen`` has the distinct pattern, instance and seed (boolean). In each
     round a pattern scores the mean of its instances, and counts only with
     ``min_seeds`` different instances that are seeds or score ``trust`` by then;
-    an instance scores its best pattern.
+    an instance scores its best pattern. Rounds go on until none makes another
+    instance trusted.
     """
     graph = store(seen, "pattern-graph").withColumn("score", F.col("seed").cast("double"))
-    for _ in range(rounds):
+    found, before = 0, -1  # trusted instances after this round and the last
+    while found > before:
         patterns = graph.groupBy("pattern").agg(
             F.avg("score").alias("pattern_score"), F.sum((F.col("score") >= trust).cast("long")).alias("seeds")) \
             .where(F.col("seeds") >= min_seeds)
@@ -72,6 +74,7 @@ def trusted_instances(seen: DataFrame, rounds: int = 3, trust: float = 0.8, min_
         graph = store(graph.select("pattern", "instance", "seed").join(best, "instance", "left").select(
             "pattern", "instance", "seed",
             F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")), "pattern-graph")
+        found, before = graph.where(~F.col("seed") & (F.col("score") >= trust)).count(), found
     good = graph.groupBy("pattern").agg(F.avg("score").alias("pattern_score")).where(F.col("pattern_score") >= trust)
     return graph.where(~F.col("seed") & (F.col("score") >= trust)).join(good, "pattern", "left_semi") \
         .select("pattern", "instance")
@@ -92,11 +95,14 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     known = F.transform(base, lambda s: F.struct(
         F.regexp_extract(F.lower(s["before"]), r"(\S*\p{L}\S*)\s*[^\s\p{L}\p{N}]*$", 1).alias("pattern"),
         F.xxhash64(s["value"]).alias("instance")))
+    # Punctuation around an identifier isn't part of it.
+    edge = r"(?s)^([^\p{L}\p{N}+]*+)(.*?)[^\p{L}\p{N}]*$"
     coded = F.transform(
         F.filter("coded", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))),
         lambda s: F.struct(
-            s["start"].alias("start"), F.regexp_extract(F.lower(s["before"]), r"(\S+)\s*$", 1).alias("pattern"),
-            F.regexp_extract(s["value"], r"^[^\p{L}\p{N}+]*(.*?)[^\p{L}\p{N}]*$", 1).alias("value")))
+            (s["start"] + F.char_length(F.regexp_extract(s["value"], edge, 1))).alias("start"),
+            F.regexp_extract(F.lower(s["before"]), r"(\S+)\s*$", 1).alias("pattern"),
+            F.regexp_extract(s["value"], edge, 2).alias("value")))
     found = store(spans.withColumn("base", base).select(
         "doc", "key", coded.alias("coded"), known.alias("known"),
         *[listed(kind, F.col(kind)).alias(kind) for kind in forms]), "known-forms")
