@@ -1,30 +1,32 @@
 """Allow or block web pages by their URL.
 
-Hand-kept rules decide first. Other URLs go to a naive Bayes classifier over the
-words of host and path. Host names run words together, so they are split first,
-into the most probable words by their frequency in the corpus's own URLs.
+Hand-kept rules decide first. Other URLs go to a multinomial naive Bayes classifier
+over the words of host and path. Host names run words together, so they are split
+first, into the most probable words by their frequency in the corpus's own URLs.
+All counts stay in Spark tables: every name meets just the words it contains, and
+every URL just the weights of its own words.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tagmart.llm.tables import store
 from tagmart.llm.text import ascii_lower
 
-LETTERS = re.compile("[^a-z]+")
 # Words that mark a host as unwanted; they label the classifier's examples.
 UNWANTED = {"adult", "bet", "bets", "betting", "casino", "escort", "gambling", "pharmacy", "pills",
             "poker", "porn", "sex", "slots", "spam", "viagra", "xxx"}
-# Stands for the URL itself among its words, and so for the share of bad URLs.
-EVERY = ""
-# Bad URLs with each unwanted word that are taken as seen beforehand.
+# Bad URLs with each unwanted word that are taken as seen beforehand. Their other words
+# are those of all URLs, so a word says nothing until it is commoner in one class.
 KNOWN_BAD = 20
+LONGEST_WORD = 30
 
 
 def host_of(url: Column) -> Column:
@@ -48,111 +50,110 @@ def rule_for(host: Column, path: Column, rules: Iterable[str]) -> Column:
     return found
 
 
-class Splitter:
-    """Unigram Viterbi: cuts a name into the words with the highest product of
-    frequencies. Unknown letters cost more the longer they run."""
-
-    def __init__(self, counts: dict[str, int]):
-        self.counts, total = counts, sum(counts.values()) + 1
-        self.cost = {w: -math.log(n / total) for w, n in counts.items()}
-        self.unknown = math.log(total) + 2
-        self.longest = max(map(len, counts), default=1)
-        self.known: dict[str, list[str]] = {}
-
-    def __call__(self, name: str) -> list[str]:
-        if name not in self.known:
-            if len(self.known) >= 100_000:
-                self.known.clear()
-            self.known[name] = self._split(name)
-        return self.known[name]
-
-    def without_compounds(self) -> Splitter:
-        """The same without names that are made of other known words."""
-        kept = {}
-        for word, n in self.counts.items():
-            parts = self._split(word, whole=False)
-            if len(parts) < 2 or any(len(p) < 3 or p not in self.cost for p in parts):
-                kept[word] = n
-        return Splitter(kept)
-
-    def _split(self, name: str, whole: bool = True) -> list[str]:
-        best, start = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = [(best[end - 1] + self.unknown, end - 1)]
-            for at in range(max(0, end - self.longest), end):
-                if name[at:end] in self.cost and (whole or end - at < len(name)):
-                    options.append((best[at] + self.cost[name[at:end]], at))
-            cost, at = min(options)
-            best.append(cost)
-            start.append(at)
-        words, end = [], len(name)
-        while end:
-            words.append(name[start[end]:end])
-            end = start[end]
-        return words[::-1]
-
-
-def url_words(host: str, path: str, split: Splitter) -> list[str]:
-    """Words of a URL: the host's names without its last label, and the path's."""
-    names = LETTERS.split(host.rpartition(".")[0])
-    return [w for name in names if name for w in split(name)] + \
-        ["/" + w for w in LETTERS.split(path.lower()) if w]
-
-
-def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url",
-               max_words: int = 50_000) -> DataFrame:
+def best_split(name: str, words: Iterable[tuple[str, float]]) -> list[str]:
+    """Unigram Viterbi: cuts ``name`` into the ``words`` (with their costs, the
+    negative logs of their frequencies) that cost least together. A letter outside
+    any word costs as much as two of the rarest words."""
+    cost = dict(words)
+    unknown = 2 * max(cost.values(), default=1.0) + 1
+    best, start = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        options = [(best[end - 1] + unknown, end - 1)]
+        options += [(best[end - len(w)] + c, end - len(w)) for w, c in cost.items() if name.endswith(w, 0, end)]
+        least, at = min(options)
+        best.append(least)
+        start.append(at)
+    found, end = [], len(name)
+    while end:
+        found.append(name[start[end]:end])
+        end = start[end]
+    return found[::-1]
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def split_names(names: pd.Series, words: pd.Series) -> pd.Series:
+    return pd.Series([best_split(name, [(w["word"], w["cost"]) for w in known]) for name, known in zip(names, words)])
+
+
+def _with_words(names: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``words``: those of the lexicon that lie within each name."""
+    ends = F.sequence(F.lit(2), F.least(F.length("name") - F.col("at") + 1, F.lit(LONGEST_WORD)))
+    inside = names.where("length(name) > 1").select("name", F.explode(F.sequence(F.lit(1), F.length("name") - 1)).alias("at")) \
+        .select("name", F.explode(F.transform(ends, lambda n: F.substring("name", F.col("at"), n))).alias("word")).distinct()
+    found = inside.join(lexicon, "word").groupBy("name").agg(F.collect_list(F.struct("word", "cost")).alias("words"))
+    return names.join(found, "name", "left").withColumn(
+        "words", F.coalesce("words", F.array().cast("array<struct<word:string,cost:double>>")))
+
+
+def split_hosts(names: DataFrame) -> DataFrame:
+    """(name, parts) of each of the counted host ``names`` (name, n).
+
+    The words are the names themselves, as far as they aren't made of other names
+    of at least three letters, and the unwanted words."""
+    known = names.where("length(name) > 1").select(F.col("name").alias("word"), "n").unionByName(
+        names.sparkSession.createDataFrame([(w, 1) for w in sorted(UNWANTED)], "word string, n long")) \
+        .groupBy("word").agg(F.sum("n").alias("n"))
+    total = known.agg(F.sum("n")).first()[0] + 1.0
+    lexicon = store(known.select("word", (-F.log(F.col("n") / total)).alias("cost")), "url-words")
+    others = F.filter("words", lambda w: (w["word"] != F.col("name")) & (F.length(w["word"]) >= 3))
+    parts = split_names("name", others)
+    made = F.forall(parts, lambda p: F.exists(others, lambda w: w["word"] == p))
+    compounds = store(_with_words(lexicon.select(F.col("word").alias("name")), lexicon).select("name", made.alias("made"))
+                      .where("made").select(F.col("name").alias("word")), "compound-words")
+    simple = lexicon.join(compounds, "word", "left_anti")
+    return _with_words(names.select("name"), simple).select("name", split_names("name", "words").alias("parts"))
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per row of ``pages``: id, ``host``, ``path``, the ``rule`` that
     fits (or NULL) and the ``verdict``, allow or block.
 
-    ``rules`` maps each rule to its verdict; it is a short, hand-kept list. Word
-    counts cover all URLs; the model keeps the ``max_words`` most frequent words
-    and treats rarer ones as unseen. A host with an unwanted word is an example
-    of what to block, any other of what to allow. A NULL URL or one without ://
-    has neither host nor path and is allowed. Other columns are not read.
+    ``rules`` maps each rule to its verdict; it is a short, hand-kept list. A host
+    with an unwanted word is an example of what to block, any other of what to allow.
+    Counts cover all URLs and words. A NULL URL or one without :// has neither host
+    nor path and is allowed. Rows may repeat; no pages give no rows. Other columns are
+    not read.
     """
     urls = pages.select(id_col, host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    names = urls.groupBy("host").count().select("count", F.explode_outer(F.split(
-        F.regexp_replace("host", r"\.[^.]*$", ""), "[^a-z]+")).alias("word"))
-
-    def top(counts: DataFrame, *order: str) -> pd.DataFrame:
-        return counts.orderBy(F.col("n").desc(), *order).limit(max_words).toPandas()
-
-    lexicon = top(names.where("length(word) > 1").groupBy("word").agg(F.sum("count").alias("n")), "word")
-    counts = dict(zip(lexicon["word"], lexicon["n"].astype(int)))
-    counts |= {w: max(counts.get(w, 0), 1) for w in UNWANTED}
-    split = Splitter(counts).without_compounds()
-
-    def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for host, path, n in zip(batch["host"], batch["path"], batch["n"]):
-                words = set(url_words(host, path, split))
-                rows += [(w, not UNWANTED.isdisjoint(words), n) for w in [*words, EVERY]]
-            yield pd.DataFrame(rows, columns=["word", "bad", "n"]).groupby(["word", "bad"], as_index=False).sum()
-
-    distinct = urls.groupBy("host", F.regexp_replace("path", "[0-9]+", "").alias("path")).agg(F.count("*").alias("n"))
-    seen = distinct.mapInPandas(labelled, "word string, bad boolean, n long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("bad"))
-    model = top(seen, "word").set_index("word").astype(float)
-    urls_of = model.loc[EVERY] if EVERY in model.index else pd.Series({"n": 0.0, "bad": 0.0})
-    model = model.drop(EVERY, errors="ignore")
-    n_bad, n_good = urls_of["bad"], urls_of["n"] - urls_of["bad"]
-    bad, good = model["bad"].to_dict(), (model["n"] - model["bad"]).to_dict()
-    odds = {}
-    for word in {*bad, *UNWANTED}:
-        known = KNOWN_BAD if word in UNWANTED else 0
-        odds[word] = math.log((bad.get(word, 0) + known + 1) / (n_bad + known + 2)
-                              / ((good.get(word, 0) + 1) / (n_good + 2)))
-    prior = math.log((n_bad + 1) / (n_good + 1))
-
-    @F.pandas_udf("boolean")
-    def unwanted(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([prior + sum(odds.get(w, 0.0) for w in url_words(h, p, split)) > 0
-                          for h, p in zip(hosts, paths)], dtype="bool")
-
     rule = rule_for(F.col("host"), F.col("path"), rules)
     decided = F.lit(None).cast("string")
     for text, verdict in rules.items():
         decided = F.when(F.col("rule") == text, verdict).otherwise(decided)
-    guess = F.when(unwanted("host", "path"), "block").otherwise("allow")
-    return urls.withColumn("rule", rule).withColumn("verdict", F.coalesce(decided, guess))
+    urls = urls.withColumn("rule", rule).withColumn("decided", decided).withColumn(
+        "plain", F.regexp_replace(F.lower("path"), "[^a-z]+", "/"))
+
+    # Each different URL once, with its words: the host's names without the last label, and the path's.
+    kinds = store(urls.groupBy("host", "plain").agg(F.count("*").alias("n")), "different-urls")
+    hosts = kinds.groupBy("host").agg(F.sum("n").alias("n"))
+    named = hosts.select("host", "n", F.explode(F.array_remove(F.split(
+        F.regexp_replace("host", r"(^|\.)[^.]*$", ""), "[^a-z]+"), "")).alias("name"))
+    names = store(named.groupBy("name").agg(F.sum("n").alias("n")), "host-names")
+    split = named.join(store(split_hosts(names), "split-names"), "name").groupBy("host") \
+        .agg(F.flatten(F.collect_list("parts")).alias("words"))
+    bad = F.arrays_overlap("words", F.array(*[F.lit(w) for w in sorted(UNWANTED)]))
+    own = F.coalesce("words", F.array().cast("array<string>"))
+    steps = F.transform(F.array_remove(F.split("plain", "/"), ""), lambda w: F.concat(F.lit("/"), w))
+    told = store(kinds.join(split, "host", "left").select(
+        "host", "plain", "n", F.coalesce(bad, F.lit(False)).alias("bad"), F.concat(own, steps).alias("words")), "url-tokens")
+
+    # Multinomial: a class's words in proportion to all its words.
+    def count(of: Column) -> Column:
+        return F.sum(F.when(of, F.col("n")).otherwise(0)).cast("double")
+
+    counts = store(told.select(F.explode("words").alias("word"), "n", "bad").groupBy("word").agg(
+        count(F.col("bad")).alias("bad"), count(~F.col("bad")).alias("good")), "word-counts")
+    words = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
+    seen = told.agg(count(F.col("bad")).alias("bad"), count(~F.col("bad")).alias("good")).first()
+    n_bad, n_good = words["bad"] or 0.0, words["good"] or 0.0
+    known = KNOWN_BAD * len(UNWANTED)
+    others = known * (n_bad + n_good) / max((seen["bad"] or 0) + (seen["good"] or 0), 1)
+    share = (F.col("bad") + F.col("good")) / (n_bad + n_good)
+    in_bad = F.col("bad") + others * share + F.when(F.col("word").isin(*UNWANTED), KNOWN_BAD).otherwise(0)
+    weight = F.log(in_bad / (n_bad + others + known)) - F.log((F.col("good") + share) / (n_good + 1))
+    prior = math.log(((seen["bad"] or 0) + 1) / ((seen["good"] or 0) + 1))
+    judged = told.select("host", "plain", F.explode("words").alias("word")) \
+        .join(counts.select("word", weight.alias("weight")), "word").groupBy("host", "plain") \
+        .agg((F.sum("weight") + prior > 0).alias("unwanted"))
+    guess = F.when(F.col("unwanted"), "block").otherwise("allow")
+    return urls.join(store(judged, "judged-urls"), ["host", "plain"], "left") \
+        .select(id_col, "host", "path", "rule", F.coalesce("decided", guess).alias("verdict"))
