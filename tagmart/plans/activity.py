@@ -83,7 +83,8 @@ def active_contributors(contributed: DataFrame, days: int = 28) -> DataFrame:
     series = {"askers": "question", "answerers": "answer", "commenters": "comment", "contributors": "any"}
     by_day = changes.groupBy(F.greatest("day", F.lit(FIRST_DAY)).alias("date_day")).agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("change"))), F.lit(0)).alias(name) for name, kind in series.items()])
-    last = contributed.where(F.col("user_id").isNotNull()).agg(F.to_date(F.max("creation_date"))).first()[0] or dt.date.min
+    last = contributed.where(F.col("user_id").isNotNull()).agg(F.to_date(F.max("creation_date"))).first()[0] \
+        or FIRST_DAY - dt.timedelta(days=1)
     calendar = time_spine(contributed.sparkSession, FIRST_DAY, as_of=max(last, FIRST_DAY)).where(F.col("date_day") <= F.lit(last))
     # One row for each day of the calendar, so one task can hold them all.
     so_far = Window.orderBy("date_day")
