@@ -225,14 +225,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Fit on labelled documents that aren't held out: all of them, or
     ``max_rows`` picked by a hash of the id, which is all that the driver holds.
     Rows without an id, label or text are not used; an id that is labelled
-    twice is toxic if one label says so."""
+    twice is toxic if one label says so, and one that repeats is used once."""
     known = labels.where(~held_out(F.col(id_col))).groupBy(F.col(id_col).alias("of")) \
         .agg(F.max(F.col(label_col).cast("int")).alias("toxic_label")).where("of is not null and toxic_label is not null")
     picked = known.orderBy(F.xxhash64("of"), "of").limit(max_rows)
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body")) \
         .join(F.broadcast(picked), F.col("doc") == F.col("of")).where("body is not null") \
-        .select("doc", "body", "toxic_label").toPandas()
-    rows = rows.drop_duplicates("doc").sort_values("doc")
+        .groupBy("doc", "toxic_label").agg(F.min("body").alias("body")).toPandas().sort_values("doc")
     net = fit(list(rows["body"]), rows["toxic_label"].to_numpy())
     WORD_IDS.clear()  # the driver scores nothing itself
     return net
