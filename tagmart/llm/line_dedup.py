@@ -4,7 +4,7 @@ A segment-partition edit join over words. A line is cut into one segment more
 than the allowed edits, so a line within that distance holds at least one of
 them unchanged. Each line looks for the segments of all lengths that could
 match, only where they could lie, and lines that meet on a segment are verified
-with a banded, bit-parallel edit distance. Longer lines may have more edits.
+with a banded, bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tagmart.llm.components import connected_components
 from tagmart.llm.tables import light, sized, store
 
 # Allowed edits of lines from so many words on. Of two lines, the shorter counts.
-EDITS = ((20, 2), (60, 3))
+EDITS = ((20, 2),)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -78,39 +78,28 @@ def edits_of(n: Column, allowed: Sequence[tuple[int, int]]) -> Column:
     return out
 
 
-def _places(allowed: Sequence[tuple[int, int]], i: int) -> list[Column]:
-    """Where segments of lines with the ``i``-th number of edits can lie."""
-    least, edits = allowed[i]
-    end = allowed[i + 1][0] if i + 1 < len(allowed) else 1 << 30
-    return [F.struct(*[F.lit(value).alias(name) for name, value in dict(
-        parts=edits + 1, least=least, end=end, less=less, part=part, shift=shift).items()])
-        for less in range(edits + 1) for part in range(edits + 1)
-        for shift in range(max(-part, less - (edits - part)), min(part, less + edits - part) + 1)]
-
-
-def segments(lines: DataFrame, allowed: Sequence[tuple[int, int]], *keep: str) -> DataFrame:
-    """The hashes under which lines meet others: (``keep``, key, own), where ``own``
-    marks a line's own segments. The others are those of lines up to the allowed edits
-    shorter, at every place where such a line's segment can lie in this one.
-
-    ``lines`` has the hashes of each line's words as ``w``. The places are listed as
-    rows, so that one short expression cuts and hashes them all in compiled code."""
-    n, listed = F.size("w"), None
-    for i, (least, edits) in enumerate(allowed):
-        own = F.array(*_places(allowed, i))
-        # Lines just over the limit may match ones just under it, which have fewer segments.
-        both = F.concat(own, F.array(*_places(allowed, i - 1))) if i else own
-        chosen = F.when(n < least + (allowed[i - 1][1] if i else 0), both).otherwise(own)
-        listed = chosen if listed is None else F.when(n >= least, chosen).otherwise(listed)
-    rows = lines.where(n >= allowed[0][0]).select(*keep, "w", F.inline(listed))
-    other = n - F.col("less")  # words of the line looked for
-    size = F.floor((other + F.col("part")) / F.col("parts")).cast("int")
-    # The last segments take the words that are left over.
-    before = F.col("part") * F.floor(other / F.col("parts")).cast("int") \
-        + F.greatest(F.col("part") + other % F.col("parts") - F.col("parts"), F.lit(0))
-    return rows.where((other >= F.col("least")) & (other < F.col("end"))).select(
-        *keep, F.xxhash64(F.slice("w", F.greatest(before + F.col("shift") + 1, F.lit(1)), size), other, "part").alias("key"),
-        ((F.col("less") == 0) & (F.col("shift") == 0)).alias("own"))
+def segment_keys(w: Column, allowed: Sequence[tuple[int, int]]) -> Column:
+    """Hashes under which a line, given by its words' hashes ``w`` (a plain column),
+    meets others: (key, own), where ``own`` marks the line's own segments. The others
+    are those of lines up to the allowed edits shorter, at every place where such a
+    line's segment can lie in this one.
+
+    Each key has a condition of its own: one around them all would make a piece of
+    code too large for the JVM to compile. So would many more edits."""
+    n, keys = F.size(w), []
+    for (least, edits), (end, _) in zip(allowed, [*allowed[1:], (1 << 30, 0)]):
+        parts = edits + 1
+        for less in range(edits + 1):
+            other = n - less  # words of the line looked for
+            for i in range(parts):
+                # The last segments take the words that are left over.
+                size = F.greatest(F.floor((other + i) / parts).cast("int"), F.lit(0))
+                before = sum([F.floor((other + j) / parts).cast("int") for j in range(i)], F.lit(0))
+                for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
+                    key = F.xxhash64(F.slice(w, F.greatest(before + shift + 1, F.lit(1)), size), other, F.lit(i))
+                    keys.append(F.when((other >= least) & (other < end), F.struct(
+                        key.alias("key"), F.lit(less == 0 and shift == 0).alias("own"))))
+    return F.array_compact(F.array(*keys))
 
 
 def telling_words(w: Column, common: Column, edits: Column) -> Column:
@@ -154,9 +143,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     have no lines. Other columns are not read.
     """
     lines = _lines(docs, id_col, text_col)
-    places = store(lines.select("doc", "of", "at", "line"), "lines")
     hashed = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
-    met = segments(lines.select("line", hashed.alias("w")), allowed, "line")
+    places = store(lines.withColumn("w", hashed).select("doc", "of", "at", "line", segment_keys(
+        F.col("w"), allowed).alias("keys")), "lines")
+    met = places.select("line", F.inline("keys"))
     # All lines that repeat exactly, and the segments that different lines share.
     copied = places.groupBy("line").count().where("count > 1").select("line")
     keys = sized(store(met.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"),
