@@ -7,13 +7,17 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagmart.jobs.refresh import REFRESH_ORDER, source_version
+from tagmart.plans.insights import latest_question_versions
+from tagmart.plans.refresh import monthly_differences, replace_months
 from tagmart.plans.relations import RELATIONS, Relation, Tables, levels
 from tagmart.session import pin_utc, storage_root
 from tagmart.sources.publish import (publish_model, schema_name, show_version, version_property,
                                      write_version)
 from tagmart.sources.reader import read_source
+from tagmart.sources.store import SnapshotTable
 
 # Relations published side by side within one level of the dependency order.
 DEFAULT_THREADS = 4
@@ -128,3 +132,32 @@ def refresh_published_models(spark: SparkSession, source_dir: str, target: str =
     arrived; see :func:`refresh_relations`."""
     return refresh_relations(Warehouse(spark, lambda name: read_source(spark, source_dir, name), target, default_schema,
                                        as_of, root, threads))
+
+
+def repair_published_facts(spark: SparkSession, source_dir: str, target: str = "dev",
+                           default_schema: str = "analytics", root: str | None = None) -> DataFrame:
+    """Find and mend what lookback refreshes miss in the published question and daily
+    tag facts: later votes, views, edits and retagging of old questions.
+
+    Both are compared with what the newest versions of all questions give. One row per
+    fact and month with a difference: rows added, removed and changed. Only the rows of
+    these months are replaced; a fact never published is built. Each fact is switched over in one step, so a stopped
+    repair can start again; a second one finds nothing.
+    """
+    def sources(name: str) -> DataFrame:
+        rows = read_source(spark, source_dir, name)
+        return latest_question_versions(rows) if name == "posts_questions" else rows
+
+    warehouse = Warehouse(spark, sources, target, default_schema, root=root)
+    staged = {name: RELATIONS[name].build(Tables(spark, sources)) for name in ("stg_questions", "stg_tags")}
+    found = []
+    for name, keys, time_col in (("fact_question", ["question_id"], "creation_date"),
+                                 ("fact_tag_daily", ["tag_name", "date_day"], "date_day")):
+        after = RELATIONS[name].build(Tables(spark, staged.__getitem__))
+        before = warehouse.tables[name] if spark.catalog.tableExists(warehouse.qualified(RELATIONS[name])) else after.limit(0)
+        months = SnapshotTable(spark, f"{warehouse.root}/repairs/{name}").replace(
+            monthly_differences(before, after, keys, time_col))
+        if not months.isEmpty():
+            warehouse.publish(RELATIONS[name], replace_months(before, after, months, time_col))
+        found.append(months.select(F.lit(name).alias("model_name"), "*"))
+    return found[0].unionByName(found[1])

@@ -118,3 +118,26 @@ def refresh_canonical_tags(target: DataFrame, stg_questions: DataFrame,
     merged = both.groupBy("raw_tags").agg(F.max("creation_date").alias("creation_date"),
                                           F.max("last_edit_date").alias("last_edit_date"))
     return marts.canonical_rows(merged), delta
+
+
+def monthly_differences(before: DataFrame, after: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
+    """How two states of a table differ, by month of ``time_col``: rows only in
+    ``after``, only in ``before``, and in both but with other values. Rows are matched
+    on ``keys`` and month; months without a difference give no row."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        values = F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in sorted(rows.columns) if c not in keys])
+        return rows.select(*keys, F.date_trunc("month", time_col).alias("month"), values.alias(name))
+
+    same, old, new = F.col("old") == F.col("new"), F.col("old").isNotNull(), F.col("new").isNotNull()
+    return side(before, "old").join(side(after, "new"), [*keys, "month"], "full_outer") \
+        .where(~F.coalesce(same, F.lit(False))).groupBy("month").agg(
+            F.count_if(~old).alias("rows_added"), F.count_if(~new).alias("rows_removed"),
+            F.count_if(old & new).alias("rows_changed"))
+
+
+def replace_months(before: DataFrame, after: DataFrame, months: DataFrame, time_col: str) -> DataFrame:
+    """``before`` with the rows of ``months`` taken from ``after``."""
+    changed = months.select(F.col("month").alias("changed"))
+    month = F.date_trunc("month", time_col)
+    return before.join(changed, month == F.col("changed"), "left_anti").unionByName(
+        after.join(changed, month == F.col("changed"), "left_semi").select(*before.columns))
